@@ -11,6 +11,7 @@ from eavlake.operators import ifc
 from eavlake.operators.blobs import update_log_rows
 from eavlake.operators.resolve import latest_by_key
 from eavlake.plans.storage import notice_manifest
+from eavlake.session import checkpoint_root
 from eavlake.sources import tables
 
 
@@ -33,6 +34,7 @@ class Model:
 
 
 def _model(spark: SparkSession, data_dir: str) -> Model:
+    checkpoint_root(spark)
     return Model(tables.ifc_lines(spark, data_dir))
 
 
@@ -146,13 +148,14 @@ def gate_on_blobs(resolved: DataFrame, files: DataFrame, update_log: DataFrame)
 
 def blob_gated_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element property rows of uploaded models kept only when the model's blob was registered."""
+    checkpoint_root(spark)
     files = _resolved_notices(spark, data_dir)
     lines = tables.ifc_lines(spark, data_dir).join(files.select("object_id").distinct(), "object_id", "left_semi")
     return gate_on_blobs(Model(lines).resolved(), files, update_log_rows(tables.upload_requests(spark, data_dir)))
 
 
-def typed_element_rows(gated: DataFrame) -> DataFrame:
-    """Blob-gated property rows typed as element EAV rows."""
+def typed_element_rows(gated: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
+    """Blob-gated property rows typed as element EAV rows (``extra`` columns passed through)."""
     t, v = F.col("value_type"), F.col("value")
     return gated.select(
         "project", "filename", "timestamp", "id", "param_name",
@@ -160,7 +163,7 @@ def typed_element_rows(gated: DataFrame) -> DataFrame:
         F.when(t == "number", to_decimal(v.try_cast("double"), ELEMENT_SCALE)).alias("param_value_number"),
         F.when(t == "boolean", v == "true").alias("param_value_boolean"),
         F.lit(None).cast("timestamp").alias("param_value_date"),
-        t.alias("param_type"))
+        t.alias("param_type"), *extra)
 
 
 def ifc_upload_elements_batch(spark: SparkSession, data_dir: str) -> DataFrame:
