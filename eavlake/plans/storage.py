@@ -270,3 +270,60 @@ def json_debug_export(spark: SparkSession, data_dir: str, debug: bool = True) ->
                       folder_name("project").alias("_project"), folder_name("filename").alias("_filename"))
     out.write.mode("overwrite").option("ignoreNullFields", "true").partitionBy("_project", "_filename").json(root)
     return rows
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Key instant of an RFC3339 text in DuckDB: strict pattern, parse, round half-up to 100 ms.
+_DUCK_KEY_TS = ("CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}"
+                "(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})') THEN make_timestamp(((epoch_us(TRY_CAST({t} AS TIMESTAMPTZ))"
+                " + 50000) // 100000) * 100000) END")
+
+BLOB_REQUEST_REJECTS_SQL = f"""
+SELECT request_id,
+       CASE WHEN coalesce(file_id, '') = '' THEN 'fileID is required'
+            WHEN coalesce(file_name, '') = '' THEN 'fileName is required'
+            WHEN coalesce(project_name, '') = '' THEN 'projectName is required'
+            WHEN coalesce(timestamp, '') = '' THEN 'timestamp is required'
+            WHEN {_DUCK_KEY_TS.format(t='timestamp')} IS NULL THEN 'invalid timestamp' END AS reason
+FROM upload_requests
+WHERE reason IS NOT NULL
+"""
+
+BLOB_REGISTRATION_LOG_SQL = f"""
+SELECT request_id AS update_id, request_id, project_name AS project, file_name AS filename,
+       {_DUCK_KEY_TS.format(t='timestamp')} AS timestamp, '' AS model_blob_storage_url,
+       CASE WHEN coalesce(container, '') = '' THEN 'ifc-fragment-files' ELSE container END
+           AS model_blob_storage_container,
+       file_id AS model_blob_id
+FROM upload_requests
+WHERE request_id NOT IN (SELECT request_id FROM ({BLOB_REQUEST_REJECTS_SQL}))
+"""
+
+UPDATES_PER_UPLOAD_SQL = f"""
+SELECT project, filename, timestamp, count(*) AS n, count(DISTINCT model_blob_id) AS blob_ids
+FROM ({BLOB_REGISTRATION_LOG_SQL})
+GROUP BY project, filename, timestamp
+"""
+
+LATEST_MODELS_SQL = f"""
+SELECT project, filename, max(timestamp) AS timestamp,
+       arg_max(model_blob_id, (timestamp, request_id)) AS model_blob_id,
+       arg_max(model_blob_storage_container, (timestamp, request_id)) AS model_blob_storage_container,
+       count(DISTINCT timestamp) AS versions
+FROM ({BLOB_REGISTRATION_LOG_SQL})
+GROUP BY project, filename
+"""
+
+IFC_FILE_MANIFEST_SQL = """
+WITH n AS (
+  SELECT DISTINCT topic_partition, msg_offset, regexp_extract(payload, '[^/]*$') AS object_id
+  FROM ifc_notices WHERE payload IS NOT NULL AND payload <> ''
+)
+SELECT n.topic_partition, n.msg_offset, n.object_id, o.meta_project AS project, o.meta_filename AS filename,
+       o.meta_created_at AS created_at, regexp_replace(n.object_id, '^(.*?)\\.ifc', '\\1.gz') AS fragment_id,
+       CASE WHEN o.object_id IS NULL THEN 'object not found'
+            WHEN coalesce(o.meta_project, '') = '' OR coalesce(o.meta_filename, '') = ''
+                 OR coalesce(o.meta_created_at, '') = '' THEN 'missing metadata' END AS reason
+FROM n LEFT JOIN stored_objects o ON o.object_id = n.object_id
+"""
