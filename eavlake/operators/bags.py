@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eavlake.functions.columns import with_computed
 from eavlake.functions.numbers import ELEMENT_SCALE, to_decimal
 from eavlake.functions.timestamps import is_rfc3339, key_instant
 
@@ -62,7 +63,7 @@ def bag_entries(bags: DataFrame) -> DataFrame:
     """
     props = _props_variant()
     nested = F.col("properties").rlike(r"\[|\{.*\{")
-    usable = (bags.withColumn("_props", props)
+    usable = (with_computed(bags, "_props", props)
               .where(bag_reason(F.col("_props")).isNull())
               .withColumn("_text", F.when(nested, F.from_json(F.col("properties"), "map<string,string>"))))
     entries = usable.select(

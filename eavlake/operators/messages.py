@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eavlake.functions.columns import with_computed
 from eavlake.functions.numbers import beyond_float32
 from eavlake.functions.timestamps import is_rfc3339, key_instant
 
@@ -99,6 +100,16 @@ def fold_keys(text: Column, names: list[str]) -> Column:
     return F.when(text.rlike(_UPPER_KEY), folded).otherwise(text)
 
 
+def non_string_value(text: Column, names: list[str]) -> Column:
+    """True when a key of ``names`` (any case) holds a number, boolean, array or object.
+
+    JSON readers coerce such values to text; the message shape wants strings, so
+    these payloads are parse errors. null stays allowed (it means 'missing').
+    """
+    pattern = r'(?i)"(?:' + "|".join(names) + r')"\s*:\s*[-0-9tf\[{]'
+    return F.coalesce(text.rlike(pattern), F.lit(False))
+
+
 def parse_records(records: DataFrame, kind: MessageKind) -> DataFrame:
     """Parse payloads of landed records and attach the first reject reason.
 
@@ -109,14 +120,16 @@ def parse_records(records: DataFrame, kind: MessageKind) -> DataFrame:
     payload = F.col("payload")
     msg = F.from_json(fold_keys(payload, kind.field_names), envelope_schema(kind),
                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    parsed = (records.where(payload.isNotNull() & (payload != ""))
-              .withColumn("msg", msg))
+    parsed = with_computed(records.where(payload.isNotNull() & (payload != "")), "msg", msg)
     m = F.col("msg")
     data = m["data"]
     out_of_range = F.exists(data, lambda it: _any([beyond_float32(it[n]) for n in kind.number_fields]))
     long_id = F.exists(data, lambda it: F.length(it["id"]) > MAX_KEY_LENGTH)
+    string_fields = ["project", "filename", "timestamp"] + [
+        f.name for f in kind.item_schema.fields if isinstance(f.dataType, T.StringType)]
     reason = (
-        F.when(m.isNull() | m[CORRUPT].isNotNull() | F.coalesce(out_of_range, F.lit(False)), F.lit(PARSE_ERROR))
+        F.when(m.isNull() | m[CORRUPT].isNotNull() | F.coalesce(out_of_range, F.lit(False))
+               | non_string_value(payload, string_fields), F.lit(PARSE_ERROR))
         .when(F.coalesce(m["project"], F.lit("")) == "", F.lit(MISSING_PROJECT))
         .when(F.coalesce(m["filename"], F.lit("")) == "", F.lit(MISSING_FILENAME))
         .when(F.coalesce(m["timestamp"], F.lit("")) == "", F.lit(MISSING_TIMESTAMP))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from eavlake.functions.numbers import ELEMENT_SCALE, MATERIAL_SCALE, beyond_float32, to_decimal
 from eavlake.functions.timestamps import is_rfc3339, key_instant, parse_rfc3339
-from eavlake.operators.messages import CORRUPT, MAX_KEY_LENGTH, fold_keys
+from eavlake.operators.messages import CORRUPT, MAX_KEY_LENGTH, fold_keys, non_string_value
 
 PARSE_ERROR = "parse error"
 INVALID_TIMESTAMP = "invalid timestamp"
@@ -51,7 +51,8 @@ def _judge(body: Column, route: str) -> tuple[Column, Column]:
     wrapped = F.concat(F.lit('{"rows":'), fold_keys(body, names), F.lit("}"))
     parsed = F.from_json(wrapped, _body_schema(route), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     rows = parsed["rows"]
-    bad_shape = (parsed.isNull() | parsed[CORRUPT].isNotNull()
+    string_fields = [f.name for f in _row_schema(route).fields if isinstance(f.dataType, T.StringType)]
+    bad_shape = (parsed.isNull() | parsed[CORRUPT].isNotNull() | non_string_value(body, string_fields)
                  | F.coalesce(F.exists(rows, lambda r: r.isNull() | beyond_float32(r["param_value_number"])),
                               F.lit(False)))
     bad_ts = F.coalesce(F.exists(rows, lambda r: ~is_rfc3339(r["timestamp"]) | (
