@@ -10,6 +10,8 @@ from eavlake.operators.sheet import ELEMENT_WIDE_COLUMNS, element_sheet
 from eavlake.plans import topics
 from eavlake.plans.bags import REFERENCE_INCLUDE_LIST, property_bags_to_eav
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, LAYER_KEY, VERSION_KEY, latest_version_rows
+from eavlake.operators.stats import exact_median
+from eavlake.session import materialize
 from eavlake.sources import tables
 
 
@@ -50,14 +52,16 @@ def cost_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5, mi
     """Element costs far from their category's median within a model version (robust z-score).
 
     score = 0.6745 * (cost - median) / MAD. Medians are exact (mean of the two middle
-    values for even counts).
+    values for even counts) and computed by a distributed sort, so a category group
+    of a very large model is never gathered into one task.
     """
-    rows = elements_wide(spark, data_dir).where(F.col("cost").isNotNull() & F.col("category").isNotNull())
+    rows = materialize(elements_wide(spark, data_dir).where(
+        F.col("cost").isNotNull() & F.col("category").isNotNull()), "outlier_rows")
     group = VERSION_KEY + ["category"]
-    med = rows.groupBy(*group).agg(F.median(F.col("cost").cast("double")).alias("_m"),
-                                   F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_group)
-    dev = rows.join(med, group)
-    mad = dev.groupBy(*group).agg(F.median(F.abs(F.col("cost").cast("double") - F.col("_m"))).alias("_mad"))
+    med = exact_median(rows.withColumn("_c", F.col("cost").cast("double")), group, "_c", "_m").where(
+        F.col("n") >= min_group).drop("n")
+    dev = rows.join(med, group).withColumn("_dev", F.abs(F.col("cost").cast("double") - F.col("_m")))
+    mad = exact_median(dev, group, "_dev", "_mad").drop("n")
     scored = dev.join(mad, group).where(F.col("_mad") > 0).withColumn(
         "score", F.lit(0.6745) * (F.col("cost").cast("double") - F.col("_m")) / F.col("_mad"))
     return scored.where(F.abs("score") > threshold).select(*ELEMENT_VERSION_KEY, "category", "cost", "score")

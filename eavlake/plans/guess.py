@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eavlake.plans import topics
 from eavlake.plans.elements import elements_wide
 from eavlake.plans.topics import ELEMENT_VERSION_KEY
-from eavlake.session import checkpoint_root
+from eavlake.session import checkpoint_root, materialize
 from eavlake.sources import tables
 
 LABEL = "_label"
@@ -64,9 +64,9 @@ def material_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = elements_wide(spark, data_dir).withColumn("_style", _style(F.col("Name")))
     checkpoint_root(spark)
     # Model selection reads these several times: cut them from the topic lineage once.
-    wide = wide.checkpoint()
-    labelled = labels.join(wide, ELEMENT_VERSION_KEY, "left").withColumn(
-        "holdout", F.col("id").startswith("0")).checkpoint()
+    wide = materialize(wide, "guess_features")
+    labelled = materialize(labels.join(wide, ELEMENT_VERSION_KEY, "left").withColumn(
+        "holdout", F.col("id").startswith("0")), "guess_labelled")
     train = labelled.where(~F.col("holdout"))
     fit = train.where(F.pmod(F.xxhash64("id"), F.lit(5)) != 0)
     check = train.where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)

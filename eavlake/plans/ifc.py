@@ -11,7 +11,7 @@ from eavlake.operators import ifc
 from eavlake.operators.blobs import update_log_rows
 from eavlake.operators.resolve import latest_by_key
 from eavlake.plans.storage import notice_manifest
-from eavlake.session import checkpoint_root
+from eavlake.session import checkpoint_root, materialize as stage
 from eavlake.sources import tables
 
 
@@ -22,7 +22,7 @@ class Model:
         entities = ifc.ifc_entities(lines)
         # Every model table reads the parsed instances several times; writing them
         # once to the shared checkpoint folder keeps the text scan to one pass.
-        self.entities = entities.checkpoint() if materialize else entities
+        self.entities = stage(entities, "ifc_entities") if materialize else entities
         self.values = ifc.property_values(self.entities)
         self.elements = ifc.elements(self.entities)
         self.levels = ifc.storey_levels(self.entities, self.elements)
@@ -117,7 +117,8 @@ def storey_hierarchy(spark: SparkSession, data_dir: str, max_depth: int = 64) ->
             F.min_by("_ppath", "_parent").alias("_ppath"))
         level = (first.join(nodes, ["object_id", "express_id"])
                  .select("object_id", "express_id", "entity", F.lit(depth).alias("depth"),
-                         F.concat_ws(" / ", "_ppath", "_name").alias("path"))).checkpoint()
+                         F.concat_ws(" / ", "_ppath", "_name").alias("path")))
+        level = stage(level, "storey_level")
         if level.isEmpty():
             break
         result = result.unionByName(level)

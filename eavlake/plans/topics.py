@@ -285,8 +285,9 @@ def late_records(spark: SparkSession, data_dir: str, threshold: dt.timedelta = d
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose payload repeats an earlier record of the same topic, per file.
 
-    Payloads are compared through their SHA-256 digest and length, so the window
-    shuffles 40 bytes per record instead of the payload.
+    Payloads are compared through their SHA-256 digest and length, so only 40 bytes
+    per record are shuffled; the first arrival per digest is a partial aggregate
+    joined back, so even a payload re-sent very often spreads over many tasks.
     """
     parts = []
     for kind in (LCA, COST):
@@ -298,8 +299,8 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
         ).dropDuplicates(["topic_partition", "msg_offset"]))
     recs = parts[0].unionByName(parts[1])
     order = F.struct("kafka_ts", "topic_partition", "msg_offset")
-    first = F.min(order).over(Window.partitionBy("source", "_h", "_len"))
-    flagged = recs.withColumn("_resent", order > first)
+    first = recs.groupBy("source", "_h", "_len").agg(F.min(order).alias("_first"))
+    flagged = recs.join(first, ["source", "_h", "_len"]).withColumn("_resent", order > F.col("_first"))
     return flagged.groupBy("source", "project", "filename").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("_resent").cast("bigint")).alias("resent"))
 

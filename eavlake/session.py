@@ -52,3 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "eavlake", purpose, uuid.uuid4().hex)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as a Parquet table below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once and stores
+    it columnar, so later readers scan only the columns they use.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,14 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    Topic records carry up to 1000 items each, so a small landed table (one row
+    group, one split) would be parsed by a single task. Large inputs already have
+    at least as many splits as cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def lca_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records of the LCA result topic."""
-    return read_table(spark, data_dir, "lca_messages", TOPIC_COLUMNS)
+    return spread(read_table(spark, data_dir, "lca_messages", TOPIC_COLUMNS))
 
 
 def cost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records of the cost result topic."""
-    return read_table(spark, data_dir, "cost_messages", TOPIC_COLUMNS)
+    return spread(read_table(spark, data_dir, "cost_messages", TOPIC_COLUMNS))
 
 
 def ifc_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +52,7 @@ def ifc_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element property bags as the model reader emits them."""
-    return read_table(spark, data_dir, "property_bags")
+    return spread(read_table(spark, data_dir, "property_bags"))
 
 
 def eav_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +67,7 @@ def stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ifc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of the stored STEP model files."""
-    return read_table(spark, data_dir, "ifc_lines")
+    return spread(read_table(spark, data_dir, "ifc_lines"))
 
 
 def upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
