@@ -425,3 +425,21 @@ def item_chunks(spark: SparkSession, data_dir: str, max_items: int = 1000, sprea
                                  format_rfc3339_millis("timestamp").alias("timestamp"), F.col("_data").alias("data")))
     return chunks.select(*VERSION_KEY, "chunk", F.size("_data").cast("int").alias("n_items"),
                          payload.alias("payload"))
+
+
+def publish_chunks(chunks: DataFrame, folder: str | None = None, kafka_servers: str | None = None,
+                   topic: str | None = None) -> None:
+    """Write chunk messages as JSON records (key = project, value = payload) or to a broker topic."""
+    records = chunks.select(F.col("project").alias("key"), F.col("payload").alias("value"))
+    if kafka_servers:
+        records.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+    else:
+        records.write.mode("overwrite").json(folder)
+
+
+def item_chunks_published(spark: SparkSession, data_dir: str, max_items: int = 1000) -> DataFrame:
+    """Chunk messages of the current LCA layers, written to a JSON folder, then returned."""
+    from eavlake.session import materialize, new_workspace
+    chunks = materialize(item_chunks(spark, data_dir, max_items), "item_chunks")
+    publish_chunks(chunks, new_workspace(spark, "item_chunk_messages"))
+    return chunks
