@@ -183,7 +183,12 @@ def valid_items(records: DataFrame, kind: MessageKind) -> DataFrame:
     record landed twice are not removed here; callers that resolve by key do not
     need it, listing callers de-duplicate the records first.
     """
-    parsed = parse_records(records, kind).where(F.col("reason").isNull())
+    return items_of_parsed(parse_records(records, kind))
+
+
+def items_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``valid_items`` of records already run through ``parse_records``."""
+    parsed = parsed.where(F.col("reason").isNull())
     return parsed.select(
         "topic_partition", "msg_offset", "kafka_ts",
         F.col("msg.project").alias("project"),

@@ -45,9 +45,12 @@ def cost_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes(tables.cost_messages(spark, data_dir), COST)
 
 
-def rejected_records(records: DataFrame, kind: MessageKind) -> DataFrame:
-    """Quarantine rows (source, partition, offset, raw payload, reason) of one topic."""
-    bad = parse_records(records, kind).where(F.col("reason").isNotNull())
+def rejected_records(records: DataFrame, kind: MessageKind, parsed: bool = False) -> DataFrame:
+    """Quarantine rows (source, partition, offset, raw payload, reason) of one topic.
+
+    ``parsed``: the records already went through ``parse_records``.
+    """
+    bad = (records if parsed else parse_records(records, kind)).where(F.col("reason").isNotNull())
     return (bad.select(F.lit(kind.source).alias("source"), "topic_partition", "msg_offset", "payload", "reason")
             .dropDuplicates(["topic_partition", "msg_offset"]))
 
