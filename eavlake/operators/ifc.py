@@ -30,6 +30,10 @@ ARG = rf"(?:[^,()']++|{STR}|{_P2})++"
 # A complete instance at the start of a text: '#n = NAME(' ... ');'.
 ENTITY = rf"^\s*(#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+;)"
 ENTITY_PARTS = r"(?s)^#(\d+)\s*=\s*(\w+)\s*\((.*)\)\s*;$"
+# Any complete instance inside a text, and an instance left open at the end of a line
+# (possibly inside a string).
+ANY_ENTITY = rf"#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+;"
+HEAD = rf"(#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+(?:'(?:[^']++|'')*+)?)$"
 START = r"^\s*#\d+\s*="
 # Decoding tokens of a string body: \X2\<UTF-16 hex>\X0\, \X\<Latin-1 byte>, '' and plain runs.
 STRING_TOKENS = r"\\X2\\(?:[0-9A-Fa-f]{4})*+\\X0\\|\\X\\[0-9A-Fa-f]{2}|''|[^\\']++|[\\']"
@@ -86,32 +90,29 @@ def _data_ranges(lines: DataFrame) -> DataFrame:
 def ifc_entities(lines: DataFrame) -> DataFrame:
     """One row per entity instance of the DATA section: express_id, entity, top-level args.
 
-    ``lines``: object_id, line_no, line. Lines are joined without separators; an
-    instance that does not end on its first line takes up to two following lines.
+    ``lines``: object_id, line_no, line. Every complete instance of a line is taken
+    (a line may hold several). A line that ends inside an instance (a "head") is
+    completed with the following lines, joined without separators; only those rare
+    lines take part in the join, so it stays small.
     """
     ranges = _data_ranges(lines)
     body = (lines.join(ranges, "object_id")
             .where((F.col("line_no") > F.col("_data")) & (F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))))
             .select("object_id", "line_no", "line"))
-    starts = body.where(F.col("line").rlike(START))
-    text = starts
-    candidates = [F.col("line")]
+    complete = body.select("object_id", F.explode(F.regexp_extract_all("line", F.lit(ANY_ENTITY), 0)).alias("_e"))
+    heads = (body.select("object_id", "line_no", F.regexp_extract("line", HEAD, 1).alias("_text"))
+             .where(F.col("_text") != ""))
     for step in range(1, MAX_CONTINUATION_LINES + 1):
         follow = body.select(F.col("object_id").alias(f"_o{step}"), (F.col("line_no") - step).alias(f"_n{step}"),
                              F.col("line").alias(f"_l{step}"))
-        text = text.join(follow, (F.col("object_id") == F.col(f"_o{step}"))
-                         & (F.col("line_no") == F.col(f"_n{step}")), "left")
-        candidates.append(F.concat(candidates[-1], F.coalesce(F.col(f"_l{step}"), F.lit(""))))
-    # The shortest concatenation of following lines that completes the instance.
-    chosen = None
-    for cand in candidates:
-        done = F.regexp_extract(cand, ENTITY, 1) != ""
-        chosen = F.when(done, cand) if chosen is None else chosen.when(done, cand)
-    text = text.select("object_id", "line_no", chosen.otherwise(F.col("line")).alias("_text"))
-    entity = F.regexp_extract(F.col("_text"), ENTITY, 1)
-    parts = lambda i: F.regexp_extract(entity, ENTITY_PARTS, i)
-    ents = text.select("object_id", parts(1).alias("_id"), F.upper(parts(2)).alias("entity"),
-                       parts(3).alias("_args"), entity.alias("_e")).where(F.col("_e") != "")
+        heads = heads.join(follow, (F.col("object_id") == F.col(f"_o{step}"))
+                           & (F.col("line_no") == F.col(f"_n{step}")), "left").select(
+            "object_id", "line_no", F.concat("_text", F.coalesce(F.col(f"_l{step}"), F.lit(""))).alias("_text"))
+    wrapped = heads.select("object_id", F.regexp_extract("_text", ENTITY, 1).alias("_e")).where(F.col("_e") != "")
+    instances = complete.unionByName(wrapped)
+    parts = lambda i: F.regexp_extract(F.col("_e"), ENTITY_PARTS, i)
+    ents = instances.select("object_id", parts(1).alias("_id"), F.upper(parts(2)).alias("entity"),
+                            parts(3).alias("_args"))
     args = F.transform(F.regexp_extract_all(F.col("_args"), F.lit(ARG), 0), lambda a: F.trim(a))
     return ents.select("object_id", F.col("_id").cast("bigint").alias("express_id"), "entity",
                        args.alias("args"), F.size(args).cast("int").alias("n_args"))
