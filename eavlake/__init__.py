@@ -6,8 +6,10 @@ entity-attribute-value (EAV) tables, keeps those tables current with a replay-sa
 keyed upsert, and turns them back into wide reports, history and quality checks.
 
 Every operator is a lazy ``DataFrame -> DataFrame`` function built from Spark SQL
-expressions; the only actions are the explicit writers in ``eavlake.streaming`` and
-``eavlake.operators.upsert``.
+expressions. Actions happen only where a job persists something: the streaming
+consumers and the upsert table write their folders, and a few jobs write a stage
+table below ``spark.checkpoint.dir`` (``eavlake.session.materialize``) to cut a
+lineage that is read several times.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

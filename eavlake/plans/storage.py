@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eavlake.functions.text import folder_name, last_path_segment, swap_ifc_extension
-from eavlake.functions.timestamps import is_rfc3339, key_instant
+from eavlake.functions.timestamps import format_rfc3339_micros, is_rfc3339, key_instant
 from eavlake.operators import eav
+from eavlake.operators.bags import bag_entries
 from eavlake.operators.blobs import blob_catalogue as _blob_catalogue, request_rejects, update_log_rows
 from eavlake.operators.posts import ELEMENTS, MATERIALS, post_order, post_rejects, post_rows, post_validation
 from eavlake.operators.resolve import earliest_by_key, latest_by_key
@@ -238,7 +239,6 @@ def elements_current(spark: SparkSession, data_dir: str) -> DataFrame:
                             ["project", "filename", "timestamp", "id", "_order"], eav.COST_WIDE_PARAMS, 2)
     posts = post_rows(tables.eav_posts(spark, data_dir), ELEMENTS).withColumn(
         "_order", order_struct("received_at", "post_id", "row_pos", F.lit(0)))
-    from eavlake.operators.bags import bag_entries
     bags = bag_entries(tables.property_bags(spark, data_dir)).withColumn(
         "_order", order_struct("timestamp", "bag_id", "express_id", "entry_pos"))
     cols = eav.ELEMENT_COLUMNS + ["_order"]
@@ -262,7 +262,6 @@ def json_debug_export(spark: SparkSession, data_dir: str, debug: bool = True) ->
     rows = property_bags_to_eav(spark, data_dir)
     if not debug:
         return rows.where(F.lit(False))
-    from eavlake.functions.timestamps import format_rfc3339_micros
     root = new_workspace(spark, "json_debug")
     out = rows.select(*[c for c in rows.columns if c not in ("timestamp", "param_value_date")],
                       format_rfc3339_micros("timestamp").alias("timestamp"),

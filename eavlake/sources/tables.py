@@ -29,7 +29,8 @@ def spread(df: DataFrame) -> DataFrame:
     group, one split) would be parsed by a single task. Large inputs already have
     at least as many splits as cores and are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", None) or spark.sparkContext.defaultParallelism)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
