@@ -81,13 +81,25 @@ def gwp_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Material layer rows carrying their element's attributes, appended to element rows."""
+    """Material layer rows carrying their element's attributes, appended to element rows.
+
+    Element rows and layer rows are unioned and a window over the element version
+    hands every layer the attributes of its element row, so the element report is
+    computed once and joined without a second pass. A window group is one element
+    with its few layers, however large the model.
+    """
     wide = elements_wide(spark, data_dir)
     layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
-    mats = layers.join(wide, ELEMENT_VERSION_KEY, "left").withColumn("row_kind", F.lit("material"))
-    els = wide.withColumn("row_kind", F.lit("element"))
-    cols = ["row_kind"] + ELEMENT_WIDE_COLUMNS + ["sequence"] + topics.LAYER_VALUES
-    return mats.unionByName(els, allowMissingColumns=True).select(*cols)
+    attrs = [c for c in ELEMENT_WIDE_COLUMNS if c not in ELEMENT_VERSION_KEY]
+    rows = (wide.withColumn("row_kind", F.lit("element"))
+            .unionByName(layers.withColumn("row_kind", F.lit("material")), allowMissingColumns=True))
+    is_element = F.col("row_kind") == "element"
+    owner = F.first(F.when(is_element, F.struct(*attrs)), ignorenulls=True).over(
+        Window.partitionBy(*ELEMENT_VERSION_KEY))
+    with_owner = rows.withColumn("_owner", owner)
+    filled = [F.when(is_element, F.col(c)).otherwise(F.col("_owner")[c]).alias(c) for c in attrs]
+    cols = ["row_kind"] + ELEMENT_VERSION_KEY + filled + ["sequence"] + topics.LAYER_VALUES
+    return with_owner.select(*cols)
 
 
 def cost_gwp_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
