@@ -23,8 +23,11 @@ class Model:
         # Every model table reads the parsed instances several times; writing them
         # once to the shared checkpoint folder keeps the text scan to one pass.
         self.entities = stage(entities, "ifc_entities") if materialize else entities
-        self.values = ifc.property_values(self.entities)
-        self.elements = ifc.elements(self.entities)
+        values = ifc.property_values(self.entities)
+        elements = ifc.elements(self.entities)
+        # Both are read by several of the tables below; stage them once as well.
+        self.values = stage(values, "ifc_values") if materialize else values
+        self.elements = stage(elements, "ifc_elements") if materialize else elements
         self.levels = ifc.storey_levels(self.entities, self.elements)
         self.type_props = ifc.type_properties(self.entities, self.elements, self.values)
         self.instance_props = ifc.instance_properties(self.entities, self.elements, self.values)
