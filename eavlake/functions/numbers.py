@@ -50,3 +50,8 @@ def js_number_text(x: Column | str) -> Column:
     trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"0+$", ""), r"\.$", "")
     text = F.when(as_dec.isNull(), x.cast("string")).otherwise(trimmed)
     return F.when(x.isNotNull(), F.when(text == "-0", F.lit("0")).otherwise(text))
+
+
+def int_or_zero(text: Column | str) -> Column:
+    """Integer value of a text, 0 when it is missing or not an integer."""
+    return F.coalesce(_col(text).try_cast("int"), F.lit(0))
