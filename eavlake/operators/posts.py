@@ -99,14 +99,18 @@ def post_validation(posts: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1]).unionByName(other)
 
 
-def post_rejects(posts: DataFrame, route: str) -> DataFrame:
-    """Quarantine rows (post_id, reason) of rejected bodies of one route."""
-    return judge_posts(posts, route).where(F.col("reason").isNotNull()).select("post_id", "route", "reason")
+def post_rejects(posts: DataFrame, route: str, judged: bool = False) -> DataFrame:
+    """Quarantine rows (post_id, reason) of rejected bodies of one route.
 
+    ``judged``: ``posts`` is already the output of ``judge_posts``.
+    """
+    j = posts if judged else judge_posts(posts, route)
+    return j.where(F.col("reason").isNotNull()).select("post_id", "route", "reason")
 
-def post_rows(posts: DataFrame, route: str) -> DataFrame:
+
+def post_rows(posts: DataFrame, route: str, judged: bool = False) -> DataFrame:
     """Typed EAV rows of accepted bodies with their arrival order (received_at, post_id, position)."""
-    accepted = judge_posts(posts, route).where(F.col("reason").isNull())
+    accepted = (posts if judged else judge_posts(posts, route)).where(F.col("reason").isNull())
     exploded = accepted.select("received_at", "post_id", F.posexplode("rows").alias("row_pos", "r"))
     r = F.col("r")
     scale = MATERIAL_SCALE if route == MATERIALS else ELEMENT_SCALE

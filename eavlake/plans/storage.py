@@ -11,7 +11,8 @@ from eavlake.functions.timestamps import format_rfc3339_micros, is_rfc3339, key_
 from eavlake.operators import eav
 from eavlake.operators.bags import bag_entries
 from eavlake.operators.blobs import blob_catalogue as _blob_catalogue, request_rejects, update_log_rows
-from eavlake.operators.posts import ELEMENTS, MATERIALS, post_order, post_rejects, post_rows, post_validation
+from eavlake.operators.posts import (ELEMENTS, MATERIALS, judge_posts, post_order, post_rejects, post_rows,
+                                     post_validation)
 from eavlake.operators.resolve import earliest_by_key, latest_by_key
 from eavlake.operators.upsert import EavTable, order_struct
 from eavlake.plans import topics
@@ -52,10 +53,15 @@ def _posts_upsert(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     posts = tables.eav_posts(spark, data_dir)
     make = materials_table if route == MATERIALS else elements_table
     table = make(spark, new_workspace(spark, f"{route}_posts")).create()
-    table.quarantine(post_rejects(posts, route), "posts", 0)
-    rows = post_rows(posts, route).withColumn("_order", order_struct("received_at", "post_id", "row_pos",
-                                                                     F.lit(0)))
-    table.upsert(rows, "posts", 0)
+    # Bodies are parsed and judged once; the quarantine and the upsert both read the result.
+    judged = judge_posts(posts, route).persist()
+    try:
+        table.quarantine(post_rejects(judged, route, judged=True), "posts", 0)
+        rows = post_rows(judged, route, judged=True).withColumn(
+            "_order", order_struct("received_at", "post_id", "row_pos", F.lit(0)))
+        table.upsert(rows, "posts", 0)
+    finally:
+        judged.unpersist()
     return table.current()
 
 

@@ -58,7 +58,7 @@ def property_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eav_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTTP bodies posted to the EAV storage API."""
-    return read_table(spark, data_dir, "eav_posts")
+    return spread(read_table(spark, data_dir, "eav_posts"))
 
 
 def stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
