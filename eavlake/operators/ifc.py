@@ -100,15 +100,23 @@ def ifc_entities(lines: DataFrame) -> DataFrame:
             .where((F.col("line_no") > F.col("_data")) & (F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))))
             .select("object_id", "line_no", "line"))
     complete = body.select("object_id", F.explode(F.regexp_extract_all("line", F.lit(ANY_ENTITY), 0)).alias("_e"))
-    heads = (body.select("object_id", "line_no", F.regexp_extract("line", HEAD, 1).alias("_text"))
-             .where(F.col("_text") != ""))
+    pending = (body.select("object_id", "line_no", F.regexp_extract("line", HEAD, 1).alias("_text"))
+               .where(F.col("_text") != ""))
+    finished = []
     for step in range(1, MAX_CONTINUATION_LINES + 1):
-        follow = body.select(F.col("object_id").alias(f"_o{step}"), (F.col("line_no") - step).alias(f"_n{step}"),
-                             F.col("line").alias(f"_l{step}"))
-        heads = heads.join(follow, (F.col("object_id") == F.col(f"_o{step}"))
-                           & (F.col("line_no") == F.col(f"_n{step}")), "left").select(
-            "object_id", "line_no", F.concat("_text", F.coalesce(F.col(f"_l{step}"), F.lit(""))).alias("_text"))
-    wrapped = heads.select("object_id", F.regexp_extract("_text", ENTITY, 1).alias("_e")).where(F.col("_e") != "")
+        # Inner joins of the few open instances with the next line: the small side
+        # can be broadcast, so the text itself is never shuffled for this.
+        follow = body.select(F.col("object_id").alias("_o"), (F.col("line_no") - step).alias("_n"),
+                             F.col("line").alias("_l"))
+        joined = pending.join(follow, (F.col("object_id") == F.col("_o")) & (F.col("line_no") == F.col("_n"))) \
+            .select("object_id", "line_no", F.concat("_text", "_l").alias("_text"))
+        done = F.regexp_extract("_text", ENTITY, 1) != ""
+        finished.append(joined.where(done))
+        pending = joined.where(~done)
+    wrapped = finished[0]
+    for part in finished[1:]:
+        wrapped = wrapped.unionByName(part)
+    wrapped = wrapped.select("object_id", F.regexp_extract("_text", ENTITY, 1).alias("_e"))
     instances = complete.unionByName(wrapped)
     parts = lambda i: F.regexp_extract(F.col("_e"), ENTITY_PARTS, i)
     ents = instances.select("object_id", parts(1).alias("_id"), F.upper(parts(2)).alias("entity"),
