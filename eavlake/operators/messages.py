@@ -142,6 +142,23 @@ def parse_records(records: DataFrame, kind: MessageKind) -> DataFrame:
             .withColumn("key_ts", F.when(F.col("reason").isNull(), key_instant(m["timestamp"]))))
 
 
+DUPLICATE_KEY = "duplicate key in record"
+
+
+def refuse_duplicate_keys(parsed: DataFrame, kind: MessageKind) -> DataFrame:
+    """Strict writing: a valid record holding one item key twice is rejected whole.
+
+    The key of an item is (id, sequence) for LCA layers and id for cost items,
+    within the record's envelope. Other records pass unchanged.
+    """
+    key = ["id", "sequence"] if kind is LCA else ["id"]
+    keys = F.transform(F.col("msg.data"), lambda it: F.struct(*[
+        F.coalesce(it[k], F.lit("" if k == "id" else 0)).alias(k) for k in key]))
+    dup = F.size(keys) > F.size(F.array_distinct(keys))
+    return parsed.withColumn("reason", F.when(F.col("reason").isNull() & F.coalesce(dup, F.lit(False)),
+                                              F.lit(DUPLICATE_KEY)).otherwise(F.col("reason")))
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
