@@ -11,8 +11,8 @@ from eavlake.operators.resolve import latest_by_key
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, VERSION_KEY, latest_version_rows
 from eavlake.sources import tables
 
-# Include list of the test stack of the model reader: names kept in element reports.
-REFERENCE_INCLUDE_LIST = "Reference,LoadBearing,FireRating,Name,category,level,eBKP"
+# Standard include list of the model reader: the names kept in element reports.
+STANDARD_INCLUDE_LIST = "Reference,LoadBearing,FireRating,Name,category,level,eBKP"
 
 
 def bags_to_eav(bags: DataFrame, include: str | list[str] | None = None) -> DataFrame:
@@ -31,8 +31,8 @@ def property_bags_to_eav(spark: SparkSession, data_dir: str, include: str | list
 
 
 def include_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Property-bag EAV rows restricted to the reference include list (exact names)."""
-    return property_bags_to_eav(spark, data_dir, REFERENCE_INCLUDE_LIST)
+    """Property-bag EAV rows restricted to the standard include list (exact names)."""
+    return property_bags_to_eav(spark, data_dir, STANDARD_INCLUDE_LIST)
 
 
 def bag_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from eavlake.functions.timestamps import key_instant
 from eavlake.operators.bags import bag_entries, include_names
 from eavlake.operators.sheet import ELEMENT_WIDE_COLUMNS, element_sheet
 from eavlake.plans import topics
-from eavlake.plans.bags import REFERENCE_INCLUDE_LIST, property_bags_to_eav
+from eavlake.plans.bags import STANDARD_INCLUDE_LIST, property_bags_to_eav
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, LAYER_KEY, VERSION_KEY, latest_version_rows
 from eavlake.operators.stats import exact_median
 from eavlake.session import materialize
@@ -18,7 +18,7 @@ from eavlake.sources import tables
 
 
 def _sheet(spark: SparkSession, data_dir: str, all_bag_rows: bool = False) -> DataFrame:
-    include = include_names(REFERENCE_INCLUDE_LIST)
+    include = include_names(STANDARD_INCLUDE_LIST)
     bag_rows = bag_entries(tables.property_bags(spark, data_dir))
     if not all_bag_rows:
         bag_rows = bag_rows.where(F.col("param_name").isin(include))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL states exactly.
+"""DuckDB statements of the expected results of jobs whose output plain SQL states exactly.
 
 Each statement reads the input tables registered as views under their names and
 is kept beside its job's code; this index maps job names to them for the tests.

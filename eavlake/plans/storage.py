@@ -277,7 +277,7 @@ def json_debug_export(spark: SparkSession, data_dir: str, debug: bool = True) ->
     return rows
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, used by the tests
 
 # Key instant of an RFC3339 text in DuckDB: strict pattern, parse, round half-up to 100 ms.
 _DUCK_KEY_TS = ("CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}"

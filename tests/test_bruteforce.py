@@ -1,4 +1,4 @@
-"""Jobs without reference SQL checked against brute-force versions over small inputs."""
+"""Jobs without expected-result SQL checked against brute-force versions over small inputs."""
 
 import pandas as pd
 from pyspark.sql import functions as F
