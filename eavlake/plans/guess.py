@@ -3,9 +3,11 @@
 A majority-vote classifier learned with aggregations: for a feature set F, the
 model is the most frequent training label per value of F, backing off to the
 category's most frequent label and then the overall one. Candidate feature sets
-are compared on a validation split of the training rows (hash of the element id),
-the best one is refitted on all training rows. Training, validation and scoring
-are group-bys and joins; only one accuracy per candidate reaches the driver.
+are compared by K-fold cross-validation over all training rows: every row falls
+in one fold (hash of the element id) and is predicted by the counts of the other
+folds, which are the total counts minus its own fold's counts. The best candidate
+is refitted on all training rows. Everything is group-bys and joins; only one
+accuracy per candidate reaches the driver.
 """
 
 from __future__ import annotations
@@ -51,8 +53,30 @@ def _predict(train: DataFrame, rows: DataFrame, features: list[str]) -> DataFram
     return scored.withColumn("predicted", F.coalesce("_p_fine", "_p_cat", "_p_all"))
 
 
-def _accuracy(scored: DataFrame) -> float:
-    row = scored.agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("a")).first()
+FOLDS = 5
+
+
+def _fold_majority(train: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Most frequent label per (keys, fold) among the rows of all *other* folds."""
+    total = train.groupBy(*keys, LABEL).agg(F.count(F.lit(1)).alias("_n_total"))
+    own = train.groupBy(*keys, LABEL, "_fold").agg(F.count(F.lit(1)).alias("_own"))
+    per_fold = total.select("*", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))).alias("_fold"))
+    rest = (per_fold.join(own, keys + [LABEL, "_fold"], "left")
+            .withColumn("_c", F.col("_n_total") - F.coalesce(F.col("_own"), F.lit(0))).where(F.col("_c") > 0))
+    return rest.groupBy(*keys, "_fold").agg(
+        F.max_by(LABEL, F.struct(F.col("_c"), F.lit(0) - F.xxhash64(LABEL), F.col(LABEL))).alias(out))
+
+
+def _cross_validated_accuracy(train: DataFrame, features: list[str]) -> float:
+    rows = train.withColumn("_all", F.lit(1))
+    fine = _fold_majority(rows, features, "_p_fine")
+    by_cat = _fold_majority(rows, ["category"], "_p_cat")
+    overall = _fold_majority(rows, ["_all"], "_p_all")
+    scored = (rows.join(fine, features + ["_fold"], "left").join(by_cat, ["category", "_fold"], "left")
+              .join(overall, ["_all", "_fold"], "left")
+              .withColumn("predicted", F.coalesce("_p_fine", "_p_cat", "_p_all")))
+    row = scored.agg(F.avg(F.coalesce(F.col("predicted") == F.col(LABEL), F.lit(False)).cast("double"))
+                     .alias("a")).first()
     return float(row["a"] or 0.0)
 
 
@@ -68,11 +92,10 @@ def material_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(labels.join(wide, ELEMENT_VERSION_KEY, "left").withColumn(
         "holdout", F.col("id").startswith("0")), "guess_labelled")
     train = labelled.where(~F.col("holdout"))
-    fit = train.where(F.pmod(F.xxhash64("id"), F.lit(5)) != 0)
-    check = train.where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    folded = train.withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
     best, best_acc = CANDIDATE_FEATURES[0], -1.0
     for feats in CANDIDATE_FEATURES:
-        acc = _accuracy(_predict(fit, check, feats))
+        acc = _cross_validated_accuracy(folded, feats)
         if acc > best_acc:
             best, best_acc = feats, acc
     has_layers = layers.select(*ELEMENT_VERSION_KEY).distinct()
