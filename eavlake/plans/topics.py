@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eavlake.functions.numbers import ELEMENT_SCALE, MATERIAL_SCALE, narrow_float32, to_decimal
 from eavlake.functions.timestamps import format_rfc3339_millis
 from eavlake.operators import eav
-from eavlake.operators.messages import (COST, LCA, LCA_NUMBER_FIELDS, LCA_PARAMS, MessageKind, distinct_records,
+from eavlake.operators.messages import (COST, LCA, LCA_NUMBER_FIELDS, MessageKind, distinct_records,
                                         envelopes, order_key, parse_records, valid_items)
 from eavlake.operators.resolve import latest_by_key
 from eavlake.session import materialize, new_workspace
