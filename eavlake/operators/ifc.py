@@ -144,7 +144,9 @@ def step_string(arg: Column) -> Column:
         .when(t.startswith("\\X\\"), F.decode(F.unhex(F.substring(t, 4, 2)), "ISO-8859-1"))
         .when(t == "''", F.lit("'"))
         .otherwise(t)))
-    return F.when(is_str, F.array_join(decoded, ""))
+    # Most strings hold no escape: only those with a backslash or a doubled quote are tokenised.
+    plain = ~(body.contains("\\") | body.contains("''"))
+    return F.when(is_str, F.when(plain, body).otherwise(F.array_join(decoded, "")))
 
 
 def ref_id(arg: Column) -> Column:
