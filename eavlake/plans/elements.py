@@ -171,3 +171,22 @@ def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_layers").cast("bigint").alias("layers"),
         F.sum(F.when(F.col("_is_latest"), F.col("_gwp"))).cast("decimal(38,6)").alias("gwp_latest"),
         F.sum(F.when(F.col("_is_latest"), F.col("_cost"))).cast("decimal(38,2)").alias("cost_latest"))
+
+
+def element_attribute_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material layer rows with every property of their element as a name -> text map.
+
+    The wide report carries a fixed list of element columns; this one keeps all of
+    them without a dynamic pivot: each element's resolved property rows become one
+    map (bounded by the element's own properties), joined to its layers on the
+    element version key. Values are the stored text, number or boolean as text.
+    """
+    props = property_bags_to_eav(spark, data_dir)
+    value = F.coalesce(F.col("param_value_string"), F.col("param_value_number").cast("string"),
+                       F.col("param_value_boolean").cast("string"))
+    attrs = props.groupBy(*ELEMENT_VERSION_KEY).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("param_name", value.alias("v"))))).alias(
+            "attributes"))
+    layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
+    return layers.join(attrs, ELEMENT_VERSION_KEY, "left").select(
+        *ELEMENT_VERSION_KEY, "sequence", *topics.LAYER_VALUES, "attributes")

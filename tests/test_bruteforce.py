@@ -70,3 +70,24 @@ def test_material_guess_quality(spark, sf_mid):
     labels = set(train.mat_kbob)
     assert set(hold.predicted) <= labels
     assert out.where(~F.col("holdout")).where(F.col("actual").isNotNull()).count() == 0
+
+
+def test_element_attribute_materials_brute_force(spark, sf_small):
+    from eavlake.plans.elements import element_attribute_materials
+    out = element_attribute_materials(spark, sf_small)
+    assert out.count() == topics.materials_wide(spark, sf_small).count()
+    props = _pdf(bags.property_bags_to_eav(spark, sf_small))
+    key = ["project", "filename", "timestamp", "id"]
+    want = {}
+    for k, g in props.groupby(key):
+        m = {}
+        for r in g.itertuples():
+            if r.param_value_string is not None:
+                m[r.param_name] = r.param_value_string
+            elif r.param_value_boolean is not None and not pd.isna(r.param_value_boolean):
+                m[r.param_name] = "true" if r.param_value_boolean else "false"
+            else:
+                m[r.param_name] = str(r.param_value_number)
+        want[tuple(pd.Timestamp(x).to_pydatetime() if isinstance(x, pd.Timestamp) else x for x in k)] = m
+    for r in out.where("attributes is not null").collect():
+        assert dict(r.attributes) == want[(r.project, r.filename, r.timestamp, r.id)]
