@@ -1,5 +1,7 @@
 """Jobs without expected-result SQL checked against brute-force versions over small inputs."""
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -91,3 +93,68 @@ def test_element_attribute_materials_brute_force(spark, sf_small):
         want[tuple(pd.Timestamp(x).to_pydatetime() if isinstance(x, pd.Timestamp) else x for x in k)] = m
     for r in out.where("attributes is not null").collect():
         assert dict(r.attributes) == want[(r.project, r.filename, r.timestamp, r.id)]
+
+
+def _py_key_instant(text):
+    import datetime as dt
+    import re
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})", text or "")
+    if not m:
+        return None
+    base = dt.datetime.fromisoformat(m.group(1) + ("+00:00" if m.group(3) == "Z" else m.group(3)))
+    micros = int((m.group(2) or ".0")[1:].ljust(6, "0")[:6])
+    epoch = int(base.timestamp()) * 1_000_000 + micros + 50_000
+    epoch -= epoch % 100_000
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=epoch)
+
+
+def _py_bag_rows(bags):
+    import json
+    from decimal import ROUND_HALF_UP
+
+    import numpy as np
+    best = {}
+    for b in bags.itertuples():
+        if not b.global_id:
+            continue
+        try:
+            props = json.loads(b.properties) if b.properties is not None else None
+        except ValueError:
+            continue
+        ts = _py_key_instant(b.timestamp)
+        if not isinstance(props, dict) or not props or ts is None:
+            continue
+        for pos, (name, v) in enumerate(props.items()):
+            if name == "" or v is None or v is False or v == "" or (not isinstance(v, bool) and v == 0):
+                continue
+            if isinstance(v, bool):
+                row = (None, None, True, "boolean")
+            elif isinstance(v, (int, float)):
+                narrowed = Decimal(repr(float(np.float32(v)))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                row = (None, narrowed, None, "number")
+            elif isinstance(v, str):
+                row = (v, None, None, "string")
+            else:
+                row = (json.dumps(v, separators=(",", ":"), ensure_ascii=False), None, None, "string")
+            key = (b.project, b.filename, ts, b.global_id, name)
+            order = (b.bag_id, b.express_id, pos)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_property_bags_to_eav_matches_python_rules(spark, sf_mid):
+    import os
+    bags = pd.read_parquet(os.path.join(sf_mid, "property_bags.parquet"))
+    want = _py_bag_rows(bags)
+    got = {}
+    for r in bags_to_eav_rows(spark, sf_mid):
+        got[(r.project, r.filename, r.timestamp, r.id, r.param_name)] = (
+            r.param_value_string, r.param_value_number, r.param_value_boolean, r.param_type)
+    assert len(got) == len(want)
+    diff = [k for k in want if got.get(k) != want[k]]
+    assert not diff, [(k, got.get(k), want[k]) for k in diff[:5]]
+
+
+def bags_to_eav_rows(spark, sf_dir):
+    return bags.property_bags_to_eav(spark, sf_dir).collect()
