@@ -158,3 +158,74 @@ def test_property_bags_to_eav_matches_python_rules(spark, sf_mid):
 
 def bags_to_eav_rows(spark, sf_dir):
     return bags.property_bags_to_eav(spark, sf_dir).collect()
+
+
+FLOAT32_OVERFLOW = 3.4028235677973366e38
+
+
+def _py_envelope(payload, number_fields, string_item_fields, int_item_fields):
+    """(reason, project, filename, timestamp_text, n_items) of one payload by the validation rules."""
+    import json
+    try:
+        doc = json.loads(payload)
+    except ValueError:
+        return ("parse error", None, None, None, None)
+    if not isinstance(doc, dict):
+        return ("parse error", None, None, None, None)
+    env = {k.lower(): v for k, v in doc.items()}
+    data = env.get("data")
+    ok = all(env.get(f) is None or isinstance(env.get(f), str) for f in ("project", "filename", "timestamp"))
+    ok = ok and (data is None or isinstance(data, list))
+    for it in data or []:
+        if not isinstance(it, dict):
+            ok = False
+            break
+        it = {k.lower(): v for k, v in it.items()}
+        for f in string_item_fields:
+            ok = ok and (it.get(f) is None or isinstance(it.get(f), str))
+        for f in int_item_fields:
+            ok = ok and (it.get(f) is None or (isinstance(it.get(f), int) and not isinstance(it.get(f), bool)))
+        for f in number_fields:
+            v = it.get(f)
+            ok = ok and (v is None or (isinstance(v, (int, float)) and not isinstance(v, bool)
+                                       and abs(v) < FLOAT32_OVERFLOW))
+    if not ok:
+        return ("parse error", None, None, None, None)
+    p, f, t = env.get("project"), env.get("filename"), env.get("timestamp")
+    n = len(data) if data is not None else None
+    if not p:
+        reason = "missing project field"
+    elif not f:
+        reason = "missing filename field"
+    elif not t:
+        reason = "missing timestamp field"
+    elif not data:
+        reason = "empty data field"
+    elif _py_key_instant(t) is None:
+        reason = "invalid timestamp"
+    elif len(p) > 255 or len(f) > 255 or any(len({k.lower(): v for k, v in it.items()}.get("id") or "") > 255
+                                             for it in data):
+        reason = "key too long"
+    else:
+        reason = None
+    return (reason, p, f, t, n)
+
+
+def _check_envelopes(spark, sf_dir, table, job, number_fields, string_fields, int_fields):
+    import os
+    raw = pd.read_parquet(os.path.join(sf_dir, f"{table}.parquet"))
+    raw = raw[raw.payload.notna() & (raw.payload != "")].drop_duplicates(["topic_partition", "msg_offset"])
+    want = {(r.topic_partition, r.msg_offset): _py_envelope(r.payload, number_fields, string_fields, int_fields)
+            for r in raw.itertuples()}
+    got = {(r.topic_partition, r.msg_offset): (r.reason, r.project, r.filename, r.timestamp_text, r.n_items)
+           for r in job(spark, sf_dir).collect()}
+    assert got == want
+
+
+def test_lca_envelopes_match_python_rules(spark, sf_mid):
+    numbers = ["gwp_absolute", "gwp_relative", "penr_absolute", "penr_relative", "ubp_absolute", "ubp_relative"]
+    _check_envelopes(spark, sf_mid, "lca_messages", topics.lca_envelopes, numbers, ["id", "mat_kbob"], ["sequence"])
+
+
+def test_cost_envelopes_match_python_rules(spark, sf_mid):
+    _check_envelopes(spark, sf_mid, "cost_messages", topics.cost_envelopes, ["cost", "cost_unit"], ["id"], [])
