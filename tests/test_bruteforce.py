@@ -229,3 +229,35 @@ def test_lca_envelopes_match_python_rules(spark, sf_mid):
 
 def test_cost_envelopes_match_python_rules(spark, sf_mid):
     _check_envelopes(spark, sf_mid, "cost_messages", topics.cost_envelopes, ["cost", "cost_unit"], ["id"], [])
+
+
+def test_materials_wide_matches_python_rules(spark, sf_mid):
+    import json
+    import os
+    from decimal import ROUND_HALF_UP
+
+    import numpy as np
+    numbers = ["gwp_absolute", "gwp_relative", "penr_absolute", "penr_relative", "ubp_absolute", "ubp_relative"]
+    raw = pd.read_parquet(os.path.join(sf_mid, "lca_messages.parquet"))
+    raw = raw[raw.payload.notna() & (raw.payload != "")]
+    six = Decimal("0.000001")
+    best = {}
+    for r in raw.itertuples():
+        if _py_envelope(r.payload, numbers, ["id", "mat_kbob"], ["sequence"])[0] is not None:
+            continue
+        doc = {k.lower(): v for k, v in json.loads(r.payload).items()}
+        ts = _py_key_instant(doc["timestamp"])
+        for pos, item in enumerate(doc["data"]):
+            it = {k.lower(): v for k, v in item.items()}
+            key = (doc["project"], doc["filename"], ts, it.get("id") or "", it.get("sequence") or 0)
+            vals = (it.get("mat_kbob") or "",) + tuple(
+                Decimal(repr(float(np.float32(it.get(n) or 0.0)))).quantize(six, ROUND_HALF_UP) for n in numbers)
+            order = (pd.Timestamp(r.kafka_ts).value, r.topic_partition, r.msg_offset, pos)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, vals)
+    want = {k: v[1] for k, v in best.items()}
+    got = {(r.project, r.filename, r.timestamp, r.id, r.sequence): (r.mat_kbob,) + tuple(r[n] for n in numbers)
+           for r in topics.materials_wide(spark, sf_mid).collect()}
+    assert len(got) == len(want)
+    diff = [k for k in want if got.get(k) != want[k]]
+    assert not diff, [(k, got.get(k), want[k]) for k in diff[:3]]
