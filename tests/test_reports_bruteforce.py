@@ -78,3 +78,68 @@ def test_id_coverage_brute_force(spark, sf_small):
                                                                 r.model_without_cost, r.lca_unknown, r.cost_unknown)
            for r in elements.id_coverage(spark, sf_small).collect()}
     assert got == want
+
+
+def _latest(df):
+    latest = df.groupby(["project", "filename"]).timestamp.transform("max")
+    return df[df.timestamp == latest]
+
+
+def test_fire_rating_audit_brute_force(spark, sf_small):
+    rows = _latest(_pdf(bags.property_bags_to_eav(spark, sf_small)))
+    want = set()
+    for k, g in rows.groupby(KEY):
+        names = dict(zip(g.param_name, g.itertuples()))
+        lb = names.get("LoadBearing")
+        if lb is not None and lb.param_value_boolean is True and "FireRating" not in names:
+            cat = names["category"].param_value_string if "category" in names else None
+            lev = names["level"].param_value_string if "level" in names else None
+            want.add(tuple(k) + (cat, lev))
+    got = {tuple(r) for r in bags.fire_rating_audit(spark, sf_small).toPandas().itertuples(index=False)}
+    assert {tuple(pd.Timestamp(x) if i == 2 else x for i, x in enumerate(t)) for t in got} == \
+        {tuple(pd.Timestamp(x) if i == 2 else x for i, x in enumerate(t)) for t in want}
+
+
+def test_gwp_by_category_brute_force(spark, sf_small):
+    layers = _latest(_pdf(topics.materials_wide(spark, sf_small)))
+    cats = _pdf(elements.elements_wide(spark, sf_small))[KEY + ["category"]]
+    j = layers.merge(cats, on=KEY, how="left")
+    want = {}
+    for (p, c), g in j.groupby(["project", "category"], dropna=False):
+        want[(p, None if pd.isna(c) else c)] = (g[["filename", "id"]].drop_duplicates().shape[0], len(g),
+                                               sum(g.gwp_absolute))
+    got = {(r.project, r.category): (r.elements, r.layers, r.gwp_absolute)
+           for r in elements.gwp_by_category(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_project_overview_brute_force(spark, sf_small):
+    b = _pdf(bags.property_bags_to_eav(spark, sf_small))
+    m = _pdf(topics.materials_wide(spark, sf_small))
+    c = _pdf(topics.costs_last_wins(spark, sf_small))
+    c = c[c.param_name == "cost"]
+    want = {}
+    for p in set(b.project) | set(m.project) | set(c.project):
+        bp, mp, cp = b[b.project == p], m[m.project == p], c[c.project == p]
+        files = set(bp.filename) | set(mp.filename) | set(cp.filename)
+        versions = set(zip(bp.filename, bp.timestamp)) | set(zip(mp.filename, mp.timestamp)) | \
+            set(zip(cp.filename, cp.timestamp))
+        gwp = sum(_latest(mp).gwp_absolute) if len(mp) else None
+        cost = sum(_latest(cp).param_value_number) if len(cp) else None
+        want[p] = (len(files), len(versions), bp[KEY].drop_duplicates().shape[0], len(mp), gwp, cost)
+    got = {r.project: (r.files, r.versions, r.elements, r.layers, r.gwp_latest, r.cost_latest)
+           for r in elements.project_overview(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_in_batch_duplicates_brute_force(spark, sf_small):
+    rows = _pdf(topics.lca_items_to_eav(spark, sf_small))
+    key = ["topic_partition", "msg_offset", "project", "filename", "timestamp", "id", "sequence", "param_name"]
+    vals = ["param_value_string", "param_value_number", "param_value_boolean", "param_value_date", "param_type"]
+    want = {}
+    for k, g in rows.groupby(key, dropna=False):
+        if len(g) >= 2:
+            want[k] = (len(g), len({tuple(str(x) for x in t) for t in g[vals].itertuples(index=False)}) > 1)
+    got = {tuple(getattr(r, c) for c in key): (r.n, r.differing)
+           for r in topics.in_batch_duplicates(spark, sf_small).toPandas().itertuples()}
+    assert got == want
