@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from eavlake.plans import bags, elements, topics
+from eavlake.plans import bags, elements, storage, topics
 
 KEY = ["project", "filename", "timestamp", "id"]
 
@@ -143,3 +143,45 @@ def test_in_batch_duplicates_brute_force(spark, sf_small):
     got = {tuple(getattr(r, c) for c in key): (r.n, r.differing)
            for r in topics.in_batch_duplicates(spark, sf_small).toPandas().itertuples()}
     assert got == want
+
+
+def test_cost_outliers_brute_force(spark, sf_mid):
+    import numpy as np
+    wide = _pdf(elements.elements_wide(spark, sf_mid))
+    wide = wide[wide.cost.notna() & wide.category.notna()]
+    want = {}
+    for _, g in wide.groupby(["project", "filename", "timestamp", "category"]):
+        if len(g) < 5:
+            continue
+        cost = g.cost.astype(float).to_numpy()
+        m = float(np.median(cost))
+        mad = float(np.median(np.abs(cost - m)))
+        if mad <= 0:
+            continue
+        for r, c in zip(g.itertuples(), cost):
+            score = 0.6745 * (c - m) / mad
+            if abs(score) > 3.5:
+                want[(r.project, r.filename, pd.Timestamp(r.timestamp), r.id)] = score
+    got = {(r.project, r.filename, pd.Timestamp(r.timestamp), r.id): r.score
+           for r in elements.cost_outliers(spark, sf_mid).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_key_spelling_clashes_brute_force(spark, sf_small):
+    import os
+    env = pd.concat([_pdf(topics.lca_envelopes(spark, sf_small).where("reason is null")),
+                     _pdf(topics.cost_envelopes(spark, sf_small).where("reason is null"))])
+    b = pd.read_parquet(os.path.join(sf_small, "property_bags.parquet"))
+    u = pd.read_parquet(os.path.join(sf_small, "upload_requests.parquet")).rename(
+        columns={"project_name": "project", "file_name": "filename"})
+    want = {}
+    for field in ("project", "filename"):
+        names = pd.concat([env[field], b[field], u[field]]).dropna()
+        for folded, g in names.groupby(names.str.rstrip(" ").str.lower()):
+            spellings = sorted(set(g), key=lambda s: s.encode("utf-8"))
+            if len(spellings) >= 2:
+                want[(field, folded)] = (spellings, len(g))
+    got = {(r.field, r.folded): (list(r.spellings), r.rows)
+           for r in storage.key_spelling_clashes(spark, sf_small).collect()}
+    assert got == want
