@@ -14,7 +14,7 @@ from eavlake.operators.blobs import blob_catalogue as _blob_catalogue, request_r
 from eavlake.operators.posts import (ELEMENTS, MATERIALS, judge_posts, post_order, post_rejects, post_rows,
                                      post_validation)
 from eavlake.operators.resolve import latest_by_key
-from eavlake.operators.upsert import EavTable, order_struct
+from eavlake.operators.upsert import EavTable, order_struct, write_once
 from eavlake.plans import topics
 from eavlake.plans.bags import property_bags_to_eav
 from eavlake.plans.topics import LAYER_KEY, VERSION_KEY
@@ -87,8 +87,8 @@ def blob_registration_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one update-log row per accepted registration; quarantine the rest."""
     requests = tables.upload_requests(spark, data_dir)
     root = new_workspace(spark, "update_log")
-    update_log_rows(requests).write.mode("overwrite").parquet(f"{root}/log/batch=0")
-    request_rejects(requests).write.mode("overwrite").parquet(f"{root}/rejects/batch=0")
+    write_once(update_log_rows(requests), f"{root}/log/batch=0")
+    write_once(request_rejects(requests), f"{root}/rejects/batch=0")
     return spark.read.parquet(f"{root}/log").drop("batch")
 
 
@@ -273,7 +273,7 @@ def json_debug_export(spark: SparkSession, data_dir: str, debug: bool = True) ->
                       format_rfc3339_micros("timestamp").alias("timestamp"),
                       format_rfc3339_micros("param_value_date").alias("param_value_date"),
                       folder_name("project").alias("_project"), folder_name("filename").alias("_filename"))
-    out.write.mode("overwrite").option("ignoreNullFields", "true").partitionBy("_project", "_filename").json(root)
+    out.write.option("ignoreNullFields", "true").partitionBy("_project", "_filename").json(root)
     return rows
 
 

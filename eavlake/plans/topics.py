@@ -433,12 +433,15 @@ def item_chunks(spark: SparkSession, data_dir: str, max_items: int = 1000, sprea
 
 def publish_chunks(chunks: DataFrame, folder: str | None = None, kafka_servers: str | None = None,
                    topic: str | None = None) -> None:
-    """Write chunk messages as JSON records (key = project, value = payload) or to a broker topic."""
+    """Write chunk messages as JSON records (key = project, value = payload) or to a broker topic.
+
+    Messages are appended: publishing never removes what a folder already holds.
+    """
     records = chunks.select(F.col("project").alias("key"), F.col("payload").alias("value"))
     if kafka_servers:
         records.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
     else:
-        records.write.mode("overwrite").json(folder)
+        records.write.mode("append").json(folder)
 
 
 def item_chunks_published(spark: SparkSession, data_dir: str, max_items: int = 1000) -> DataFrame:
