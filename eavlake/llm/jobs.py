@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavlake.llm import simhash
+from eavlake.llm import mixing, packing, passages, quality, simhash
 from eavlake.sources.tables import read_table
 
 
@@ -14,3 +16,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     found = simhash.near_duplicates(docs, F.col("doc_id"), F.col("text"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as token pieces placed in sequences of at most 4096 tokens, with checksums of the ids."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(docs, F.col("text"), ["doc_id"], tokenizer)
+    return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a scorer fitted to the same documents, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = quality.fit_quality(docs, F.col("text"))
+    return docs.select("doc_id", model.score(F.col("text")).alias("score")).withColumn("keep", F.col("score") >= quality.KEEP_FROM)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well, by word range."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return passages.repeated_passages(docs, "doc_id", "text").drop("text_hash")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with large sources thinned out and small ones repeated, in random order."""
+    return mixing.mix(read_table(spark, data_dir, "documents"), "doc_id", "source", "text")
