@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,7 +19,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from eavlake.session import materialize
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -36,29 +38,48 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens ** 2], np.int64)
 
 
+# How byte-level vocabularies spell bytes: printable Latin-1 as itself, the rest from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+# A mark between a letter (ASCII or Latin-1) or digit and white space is a token of its own.
+END_MARK = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,;:!?])(?=\s)")
+
+
 class WordTokenizer:
-    """Token ids of whole texts, with the ids of frequent words kept.
+    """Token ids of whole texts, with the ids of recent words kept.
 
     Holds for tokenizers that drop white space and split at it, so that each word's ids do not depend
-    on its neighbours.
+    on its neighbours. If the tokenizer treats plain Latin words as lower-case byte-level runs of
+    letters, they go straight to its vocabulary model, which saves most of the time of a new word.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.by_letters = all(self.letters(w) == self.whole(w) for w in ("the", "Straße", "Élan", "antidisestablish"))
+        self.word = lru_cache(CACHED_WORDS)(self.split_word)
 
     def encode(self, data: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = data.split()
-        missing = [w for w in set(words) if w not in self.known]
-        if missing:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        if self.by_letters and b"<|" not in data:  # else it may hold special tokens, which are spelt exactly
+            data = END_MARK.sub(rb" \1", data.lower())
+        return b"".join(map(self.word, data.split()))
+
+    def split_word(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        plain = self.by_letters and text.isalpha() and max(text) < "\u0250"
+        return self.letters(text) if plain else self.whole(text)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def letters(self, text: str) -> bytes:
+        spelling = text.lower()
+        if not spelling.isascii():
+            spelling = spelling.encode().decode("latin-1").translate(BYTE_SPELLING)
+        return array("I", [t.id for t in self.model.tokenize(spelling)]).tobytes()
 
 
 @lru_cache(maxsize=2)
