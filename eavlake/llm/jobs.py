@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavlake.llm import mixing, packing, passages, quality, simhash
+from eavlake.llm import fingerprints, mixing, packing, passages, quality, search, simhash, url_filter
+from eavlake.session import materialize
 from eavlake.sources.tables import read_table
 
+# Which pages a crawl keeps, by host and path.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest doc_id of its near-duplicate group."""
@@ -42,3 +46,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with large sources thinned out and small ones repeated, in random order."""
     return mixing.mix(read_table(spark, data_dir, "documents"), "doc_id", "source", "text")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprint of every document and of its half-replaced text, with their likeness.
+
+    Replacing half of each text by the next document's start shows how far fingerprints follow a
+    known edit, over the whole corpus.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    texts = fingerprints.half_replaced(docs, "doc_id", "text")
+    marked = fingerprints.with_fingerprint(fingerprints.with_fingerprint(texts, "text", "own"), "edited", "changed")
+    marked = materialize(marked.select("id", "next_id", F.length("text").cast("long").alias("n_chars"),
+                                       F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"), "fingerprints")
+    following = marked.groupBy(F.col("id").alias("next_id")).agg(F.min("own").alias("following"))
+    return marked.join(following, "next_id", "left").select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
+        fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.similarity(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.similarity(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL judged by ``URL_RULES``; pages that no rule fits are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge(read_table(spark, data_dir, "pages", ["page_id", "url"]), "url", rules)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).withColumn("x", F.col("embedding").cast("array<double>"))
+    finite = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.when(finite, F.transform("x", lambda x: F.floor(x * 1024)))
+    return search.exact_top_k(vectors, "vec_id", steps, F.col("vec_id") % 100 == 0)
