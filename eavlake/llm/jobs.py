@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavlake.llm import fingerprints, mixing, packing, passages, quality, search, simhash, url_filter
+from eavlake.llm import fingerprints, licenses, main_text, mixing, packing, passages, quality, search, simhash, url_filter
 from eavlake.session import materialize
 from eavlake.sources.tables import read_table
 
@@ -79,3 +79,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     steps = F.when(finite, F.transform("x", lambda x: F.floor(x * 1024)))
     return search.exact_top_k(vectors, "vec_id", steps, F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document's sentences show, with the identifiers of those sentences."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", licenses.sentence_ids(F.col("text")).alias("sentences"))
+    return found.withColumn("licenses", licenses.licenses(F.col("sentences")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

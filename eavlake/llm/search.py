@@ -83,7 +83,7 @@ def exact_top_k(vectors: DataFrame, vec_id: str, components: Column, is_query: C
     place = F.row_number().over(Window.partitionBy("task").orderBy("vec_id"))
     cuts = sorted(r.vec_id for r in ends.select("vec_id", "task", place.alias("n")).where(F.col("n") % block == 1).collect())
     found = None
-    for start, end in zip(cuts, [*cuts[1:], None], strict=True):
+    for start, end in zip(cuts, [*cuts[1:], None], strict=False):
         inside = F.col("q") & (F.col("vec_id") >= start) & (F.lit(True) if end is None else F.col("vec_id") < end)
         queries = rows.where(inside).select("vec_id", "v").toArrow()
         shared = spark.sparkContext.broadcast((queries["vec_id"].to_numpy(), as_matrix(queries["v"].combine_chunks())))
