@@ -41,14 +41,18 @@ def to_decimal(x: Column | str, scale: int, precision: int = 18) -> Column:
 def js_number_text(x: Column | str) -> Column:
     """Shortest decimal text of a double without a trailing '.0' or exponent (3.0 gives '3').
 
-    A double converts to DECIMAL through its shortest round-trip text, so the decimal
-    form carries exactly those digits without E-notation; trailing zeros are then
-    trimmed. Magnitudes beyond DECIMAL(38,17) keep Spark's own double text.
+    The digits are those of the double's own text; an exponent moves the decimal point.
     """
     x = _col(x)
-    as_dec = x.try_cast("decimal(38,17)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"0+$", ""), r"\.$", "")
-    text = F.when(as_dec.isNull(), x.cast("string")).otherwise(trimmed)
+    own = x.cast("string")
+    whole, fraction = F.regexp_extract(own, r"^-?(\d+)", 1), F.regexp_extract(own, r"\.(\d+)", 1)
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.regexp_extract(own, r"E(-?\d+)$", 1).try_cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), F.rpad(digits, F.greatest(point, F.length(digits)), "0"))
+    at = F.greatest(point, F.lit(1))
+    moved = F.concat(F.when(x < 0, "-").otherwise(""), F.substring(padded, F.lit(1), at), F.lit("."), F.substring(padded, at + 1, F.length(padded)))
+    plain = F.when(own.rlike(r"\dE"), moved).otherwise(own)
+    text = F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0*$", "")).otherwise(plain)
     return F.when(x.isNotNull(), F.when(text == "-0", F.lit("0")).otherwise(text))
 
 

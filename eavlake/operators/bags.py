@@ -28,7 +28,7 @@ NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBL
 
 
 def _props_variant() -> Column:
-    return F.from_json(F.col("properties"), "map<string,variant>")
+    return F.from_json(F.col("properties"), "map<string,variant>", {"allowSingleQuotes": "false"})
 
 
 def bag_reason(props: Column) -> Column:
@@ -65,7 +65,7 @@ def bag_entries(bags: DataFrame) -> DataFrame:
     nested = F.col("properties").rlike(r"\[|\{.*\{")
     usable = (with_computed(bags, "_props", props)
               .where(bag_reason(F.col("_props")).isNull())
-              .withColumn("_text", F.when(nested, F.from_json(F.col("properties"), "map<string,string>"))))
+              .withColumn("_text", F.when(nested, F.from_json(F.col("properties"), "map<string,string>", {"allowSingleQuotes": "false"}))))
     entries = usable.select(
         "bag_id", "express_id", "project", "filename", key_instant("timestamp").alias("timestamp"),
         F.col("global_id").alias("id"), "_text",

@@ -222,8 +222,8 @@ def _rel_members(ents: DataFrame, rel: str, members_arg: int, target_arg: int) -
     """(object_id, rel_id, element_id, target_id) of a relationship listing members."""
     r = ents.where(F.col("entity") == rel)
     return r.select("object_id", F.col("express_id").alias("rel_id"),
-                    F.explode(ref_list(F.col("args")[members_arg])).alias("element_id"),
-                    ref_id(F.col("args")[target_arg]).alias("target_id"))
+                    F.explode(ref_list(F.get("args", F.lit(members_arg)))).alias("element_id"),
+                    ref_id(F.get("args", F.lit(target_arg))).alias("target_id"))
 
 
 def elements(ents: DataFrame) -> DataFrame:

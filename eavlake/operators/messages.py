@@ -119,7 +119,7 @@ def parse_records(records: DataFrame, kind: MessageKind) -> DataFrame:
     """
     payload = F.col("payload")
     msg = F.from_json(fold_keys(payload, kind.field_names), envelope_schema(kind),
-                      {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+                      {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = with_computed(records.where(payload.isNotNull() & (payload != "")), "msg", msg)
     m = F.col("msg")
     data = m["data"]

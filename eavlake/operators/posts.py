@@ -49,7 +49,7 @@ def _body_schema(route: str) -> T.StructType:
 def _judge(body: Column, route: str) -> tuple[Column, Column]:
     names = [f.name for f in _row_schema(route).fields] + ["rows"]
     wrapped = F.concat(F.lit('{"rows":'), fold_keys(body, names), F.lit("}"))
-    parsed = F.from_json(wrapped, _body_schema(route), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(wrapped, _body_schema(route), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     rows = parsed["rows"]
     string_fields = [f.name for f in _row_schema(route).fields if isinstance(f.dataType, T.StringType)]
     bad_shape = (parsed.isNull() | parsed[CORRUPT].isNotNull() | non_string_value(body, string_fields)

@@ -95,7 +95,7 @@ def ifc_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_set("value_type")).alias("types"))
 
 
-def storey_hierarchy(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
+def storey_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spatial decomposition from each project down, with depth and name path.
 
     Breadth-first over aggregation edges, one join per level; a node keeps its
@@ -103,7 +103,7 @@ def storey_hierarchy(spark: SparkSession, data_dir: str, max_depth: int = 64) ->
     Each level is cut from the lineage of the previous ones.
     """
     ents = _model(spark, data_dir).entities
-    name = F.coalesce(ifc.step_string(F.col("args")[2]), F.lit(""))
+    name = F.coalesce(ifc.step_string(F.get("args", F.lit(2))), F.lit(""))
     nodes = ents.select("object_id", "express_id", "entity", name.alias("_name"))
     edges = ifc._rel_members(ents, "IFCRELAGGREGATES", 5, 4).select(
         "object_id", F.col("target_id").alias("_parent"), F.col("element_id").alias("express_id"))
@@ -111,7 +111,7 @@ def storey_hierarchy(spark: SparkSession, data_dir: str, max_depth: int = 64) ->
         "object_id", "express_id", "entity", F.lit(0).alias("depth"), F.col("_name").alias("path"))
     result = level
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         children = (level.select("object_id", F.col("express_id").alias("_parent"), F.col("path").alias("_ppath"))
                     .join(edges, ["object_id", "_parent"])

@@ -56,3 +56,10 @@ def test_text_helpers(spark):
 def test_rfc3339_formatting_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 5, 7, 16, 46, 7, 500000),)], "ts timestamp")
     assert df.select(format_rfc3339_millis("ts")).first()[0] == "2025-05-07T16:46:07.500Z"
+
+
+def test_number_text_has_all_digits_and_no_exponent(spark):
+    cases = {1.5e-20: "0.000000000000000000015", 2.34567891e-12: "0.00000000000234567891", 1e22: "10000000000000000000000", -1.25e7: "-12500000",
+             12345678.5: "12345678.5", 3.0: "3", 0.0: "0", -0.0: "0", 100.0: "100", 0.001: "0.001", 1.2e-4: "0.00012", -4.5e-5: "-0.000045"}
+    rows = spark.createDataFrame([(k,) for k in cases], "x double").select("x", js_number_text("x").alias("t")).collect()
+    assert [r.t for r in rows] == list(cases.values())
