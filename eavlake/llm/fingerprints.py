@@ -61,7 +61,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int =
     step = step.withColumn("_codes", F.transform("_bins", code))
     pack = lambda i: F.aggregate(F.slice("_codes", i * PER_LONG + 1, PER_LONG), F.lit(0).cast("long"),
                                  lambda packed, c: F.shiftleft(packed, CODE_BITS).bitwiseOR(c))
-    step = step.withColumn(name, F.transform(F.sequence(F.lit(0), F.lit(BINS // PER_LONG - 1)), pack))
+    # Written out: inside a lambda the optimizer would put the codes' expression in place and repeat it for each long.
+    step = step.withColumn(name, F.array(*map(pack, range(BINS // PER_LONG))))
     return step.drop("_words", "_sorted", "_least", "_bins", "_filled", "_codes")
 
 
@@ -108,12 +109,14 @@ def half_replaced(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     first half is left. If an id is repeated, the smallest of its text starts is used.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    keyed = texts.where("id IS NOT NULL")  # for both joins, so that they share one shuffle of the texts
     links = materialize(next_ids(docs, doc_id, text), "fingerprints")
     half = F.floor(F.col("size") / 2).cast("int")
-    starts = links.select(F.col("id").alias("for_id"), F.col("next_id").alias("id"), half.alias("half")).join(texts, "id")
+    starts = links.select(F.col("id").alias("for_id"), F.col("next_id").alias("id"), half.alias("half")).join(keyed, "id")
     starts = starts.select(F.col("for_id").alias("id"), F.col("id").alias("next_id"), F.substring("text", F.lit(1), F.col("half")).alias("start"))
     starts = starts.groupBy("id", "next_id").agg(F.min("start").alias("start"))
     size = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), size - F.floor(size / 2).cast("int")),
                       F.substring(F.coalesce("start", F.lit("")), F.lit(1), F.floor(size / 2).cast("int")))
-    return texts.join(starts, "id", "left").select("id", "text", "next_id", edited.alias("edited"))
+    loose = texts.where("id IS NULL").withColumns({"next_id": F.lit(None).cast(texts.schema["id"].dataType), "start": F.lit("")})
+    return keyed.join(starts, "id", "left").unionByName(loose).select("id", "text", "next_id", edited.alias("edited"))
