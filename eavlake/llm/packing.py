@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from eavlake.session import materialize
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,24 @@ class Capacity:
 # How byte-level vocabularies spell bytes: printable Latin-1 as itself, the rest from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-# A mark between a letter (ASCII or Latin-1) or digit and white space is a token of its own.
-END_MARK = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([.,;:!?])(?=\s)")
+# Letters followed by ASCII marks other than an apostrophe: the two parts are tokens of their own.
+MARKED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+
+
+class KnownWords(dict):
+    """Values of a function by its argument, computed at first use."""
+
+    def __init__(self, function: Callable[[bytes], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word: bytes) -> bytes:
+        value = self[word] = self.function(word)
+        return value
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with the ids of recent words kept.
+    """Token ids of whole texts, with the ids of up to ``CACHED_WORDS`` words kept between texts.
 
     Holds for tokenizers that drop white space and split at it, so that each word's ids do not depend
     on its neighbours. If the tokenizer treats plain Latin words as lower-case byte-level runs of
@@ -59,18 +71,24 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.by_letters = all(self.letters(w) == self.whole(w) for w in ("the", "Straße", "Élan", "antidisestablish"))
-        self.word = lru_cache(CACHED_WORDS)(self.split_word)
+        self.known = KnownWords(self.split_word)
 
     def encode(self, data: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         if self.by_letters and b"<|" not in data:  # else it may hold special tokens, which are spelt exactly
-            data = END_MARK.sub(rb" \1", data.lower())
-        return b"".join(map(self.word, data.split()))
+            data = data.lower()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, data.split()))
 
     def split_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        plain = self.by_letters and text.isalpha() and max(text) < "\u0250"
-        return self.letters(text) if plain else self.whole(text)
+        if self.by_letters and max(text) < "\u0250":
+            if text.isalpha():
+                return self.letters(text)
+            if marked := MARKED_WORD.fullmatch(text):
+                return b"".join(self.known[part.encode()] for part in marked.groups())
+        return self.whole(text)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
