@@ -1,11 +1,11 @@
 """IFC (STEP physical file) models as relational tables, and element properties.
 
-Stored model files arrive as one row per physical line. Entity instances
-``#n = NAME(args);`` are cut out of the DATA section with Java regular expressions
-(possessive quantifiers, so quoted ';', ',' and parentheses never end anything),
-and every later step is a join on (object_id, express_id): no file is ever
-gathered into one task. An instance wrapped over following lines is completed by
-equi-joins with the next lines.
+Stored model files arrive as one row per physical line. Lines are put together in
+blocks of consecutive lines, and blocks are cut into statements at each ';' outside
+strings. Whether a block starts inside a string follows from the quotes of the blocks
+before it, so blocks are cut independently and no file is ever gathered into one
+task; only statements that cross the edge of a block are put together afterwards.
+Every later step is a join on (object_id, express_id).
 
 Property resolution follows the model reader: every registered element starts
 with its category and storey level, type-object property sets override those,
@@ -15,30 +15,25 @@ that is '', 0 or false removes the name instead of falling back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eavlake.functions.columns import with_computed
 from eavlake.functions.numbers import js_number_text
+from eavlake.session import materialize
 
 # STEP string literal: quotes doubled inside.
 STR = r"'(?:[^']++|'')*+'"
-# One top-level argument: plain text, strings and up to four levels of parentheses.
-_P4 = rf"\((?:[^()']++|{STR})*+\)"
-_P3 = rf"\((?:[^()']++|{STR}|{_P4})*+\)"
-_P2 = rf"\((?:[^()']++|{STR}|{_P3})*+\)"
-ARG = rf"(?:[^,()']++|{STR}|{_P2})++"
-# A complete instance at the start of a text: '#n = NAME(' ... ');'.
-ENTITY = rf"^\s*(#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+;)"
-ENTITY_PARTS = r"(?s)^#(\d+)\s*=\s*(\w+)\s*\((.*)\)\s*;$"
-# Any complete instance inside a text, and an instance left open at the end of a line
-# (possibly inside a string).
-ANY_ENTITY = rf"#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+;"
-HEAD = rf"(#\d+\s*=\s*\w+\s*\((?:[^';]++|{STR})*+(?:'(?:[^']++|'')*+)?)$"
-START = r"^\s*#\d+\s*="
+# A statement with its ';', or what is left of a text. A string may be open at the end of the text.
+STATEMENT = r"(?:[^';]++|'[^']*+(?:'|\z))*+;?"
+# An instance, possibly after comments.
+INSTANCE = r"(?s)^(?:\s|/\*.*?\*/)*+#(\d+)\s*=\s*(\w+)\s*\((.*)\)\s*;$"
 # Decoding tokens of a string body: \X2\<UTF-16 hex>\X0\, \X\<Latin-1 byte>, '' and plain runs.
 STRING_TOKENS = r"\\X2\\(?:[0-9A-Fa-f]{4})*+\\X0\\|\\X\\[0-9A-Fa-f]{2}|''|[^\\']++|[\\']"
 
-MAX_CONTINUATION_LINES = 2
+LINES_PER_BLOCK = 256
+# Nesting that the pattern of an argument allows for at least; deeper texts get a deeper pattern.
+USUAL_NESTING = 8
 
 # Classes whose instances never get property rows (spatial structure and assemblies).
 EXCLUDED_CATEGORIES = ["IfcBuildingStorey", "IfcBuilding", "IfcSite", "IfcProject", "IfcSpatialZone",
@@ -78,52 +73,80 @@ PROPERTY_KINDS = {"IFCPROPERTYSINGLEVALUE": "single", "IFCPROPERTYENUMERATEDVALU
 
 # ---------------------------------------------------------------- scanning
 
-def _data_ranges(lines: DataFrame) -> DataFrame:
-    """Per file: the line numbers of 'DATA;' and of the first 'ENDSEC;' after it."""
-    t = F.trim(F.col("line"))
-    starts = lines.where(t == "DATA;").groupBy("object_id").agg(F.min("line_no").alias("_data"))
-    ends = (lines.where(t == "ENDSEC;").join(starts, "object_id")
-            .where(F.col("line_no") > F.col("_data")).groupBy("object_id").agg(F.min("line_no").alias("_end")))
-    return starts.join(ends, "object_id", "left")
+def _cut(text: Column) -> Column:
+    """Statements of a text, then its unfinished rest, which ends in a line break."""
+    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(STATEMENT), 0)
+    return F.slice(found, 1, F.size(found) - 1)  # the last match is the empty one at the end
 
 
-def ifc_entities(lines: DataFrame) -> DataFrame:
-    """One row per entity instance of the DATA section: express_id, entity, top-level args.
+def statements(lines: DataFrame) -> DataFrame:
+    """Statements of every file in order: object_id, no, text (with its ';').
 
-    ``lines``: object_id, line_no, line. Every complete instance of a line is taken
-    (a line may hold several). A line that ends inside an instance (a "head") is
-    completed with the following lines, joined without separators; only those rare
-    lines take part in the join, so it stays small.
+    ``lines``: object_id, line_no, line; a line landed twice counts once. Lines are
+    joined without separators. A comment must hold no apostrophe or semicolon.
     """
-    ranges = _data_ranges(lines)
-    body = (lines.join(ranges, "object_id")
-            .where((F.col("line_no") > F.col("_data")) & (F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))))
-            .select("object_id", "line_no", "line"))
-    complete = body.select("object_id", F.explode(F.regexp_extract_all("line", F.lit(ANY_ENTITY), 0)).alias("_e"))
-    pending = (body.select("object_id", "line_no", F.regexp_extract("line", HEAD, 1).alias("_text"))
-               .where(F.col("_text") != ""))
-    finished = []
-    for step in range(1, MAX_CONTINUATION_LINES + 1):
-        # Inner joins of the few open instances with the next line: the small side
-        # can be broadcast, so the text itself is never shuffled for this.
-        follow = body.select(F.col("object_id").alias("_o"), (F.col("line_no") - step).alias("_n"),
-                             F.col("line").alias("_l"))
-        joined = pending.join(follow, (F.col("object_id") == F.col("_o")) & (F.col("line_no") == F.col("_n"))) \
-            .select("object_id", "line_no", F.concat("_text", "_l").alias("_text"))
-        done = F.regexp_extract("_text", ENTITY, 1) != ""
-        finished.append(joined.where(done))
-        pending = joined.where(~done)
-    wrapped = finished[0]
-    for part in finished[1:]:
-        wrapped = wrapped.unionByName(part)
-    wrapped = wrapped.select("object_id", F.regexp_extract("_text", ENTITY, 1).alias("_e"))
-    instances = complete.unionByName(wrapped)
-    parts = lambda i: F.regexp_extract(F.col("_e"), ENTITY_PARTS, i)
-    ents = instances.select("object_id", parts(1).alias("_id"), F.upper(parts(2)).alias("entity"),
-                            parts(3).alias("_args"))
-    args = F.transform(F.regexp_extract_all(F.col("_args"), F.lit(ARG), 0), lambda a: F.trim(a))
-    return ents.select("object_id", F.col("_id").cast("bigint").alias("express_id"), "entity",
-                       args.alias("args"), F.size(args).cast("int").alias("n_args"))
+    texts = (lines.where(F.col("object_id").isNotNull())
+             .groupBy("object_id", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"))
+             .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("_lines"))
+             .select("object_id", "block", F.translate(F.array_join("_lines.line", ""), "\r\n", "").alias("text")))
+    # What a block adds to the state of its file, for both states it may start in.
+    ends = lambda text: F.size(_cut(text)) - 1
+    sums = texts.select("object_id", "block",
+                        (F.length("text") - F.length(F.translate("text", "'", ""))).alias("_quotes"),
+                        ends(F.col("text")).alias("_outside"), ends(F.concat(F.lit("'"), "text")).alias("_inside"))
+    before = Window.partitionBy("object_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sums.withColumn("in_string", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 1)
+              .withColumn("_ends", F.when(F.col("in_string"), F.col("_inside")).otherwise(F.col("_outside")))
+              .select("object_id", "block", "in_string", F.coalesce(F.sum("_ends").over(before), F.lit(0)).alias("first")))
+    opened = F.concat(F.when(F.col("in_string"), F.lit("'")).otherwise(F.lit("")), "text")
+    cut = texts.join(starts, ["object_id", "block"]).select(
+        "object_id", "block", "first", "in_string", F.posexplode(_cut(opened)).alias("_at", "_piece"))
+    piece = F.when(F.col("in_string") & (F.col("_at") == 0), F.expr("substring(_piece, 2)")).otherwise(F.col("_piece"))
+    pieces = materialize(cut.select(
+        "object_id", "block", (F.col("first") + F.col("_at")).alias("no"), F.translate(piece, "\n", "").alias("text"),
+        ((F.col("_at") == 0) | F.col("_piece").endswith("\n")).alias("at_edge")), "ifc_statements")
+    crossing = (pieces.where("at_edge").groupBy("object_id", "no")
+                .agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("_parts"))
+                .select("object_id", "no", F.array_join("_parts.text", "").alias("text")))
+    return pieces.where("NOT at_edge").select("object_id", "no", "text").unionByName(crossing)
+
+
+def ifc_entities(lines: DataFrame) -> DataFrame:
+    """One row per entity instance of the DATA section: express_id, entity, top-level args."""
+    found = statements(lines)
+    marks = found.select("object_id", "no", F.trim("text").alias("_mark")).where(F.col("_mark").isin("DATA;", "ENDSEC;"))
+    first = marks.where(F.col("_mark") == "DATA;").groupBy("object_id").agg(F.min("no").alias("_data"))
+    section = (first.join(marks.where(F.col("_mark") == "ENDSEC;"), "object_id", "left").groupBy("object_id", "_data")
+               .agg(F.min(F.when(F.col("no") > F.col("_data"), F.col("no"))).alias("_end")))
+    inside = (F.col("no") > F.col("_data")) & (F.col("_end").isNull() | (F.col("no") < F.col("_end")))
+    parts = lambda i: F.regexp_extract("text", INSTANCE, i)
+    ents = found.where(F.col("text").rlike(INSTANCE)).join(section, "object_id").where(inside).select(
+        "object_id", parts(1).try_cast("bigint").alias("express_id"), F.upper(parts(2)).alias("entity"),
+        split_arguments(parts(3)).alias("args"))
+    return ents.where(F.col("express_id").isNotNull()).withColumn("n_args", F.size("args"))
+
+
+def split_arguments(text: Column) -> Column:
+    """Top-level comma-separated parts of a text, trimmed; commas in strings and parentheses split nothing."""
+    # An argument is plain text, strings and parentheses, which hold the same one level down.
+    opening, closing = rf"\((?:[^()']++|{STR}|", r")*+\)"
+    pattern = lambda levels: F.concat(F.lit(rf"(?:[^,()']++|{STR}|"), F.repeat(F.lit(opening), levels), F.lit(r"\(\)"),
+                                      F.repeat(F.lit(closing), levels), F.lit(")++"))
+
+    def nesting(t: Column) -> Column:
+        marks = F.regexp_extract_all(t, F.lit(rf"{STR}|[()]"), F.lit(0))
+        return F.aggregate(marks, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda s, m: F.struct(
+            (s["now"] + F.when(m == "(", 1).when(m == ")", -1).otherwise(0)).alias("now"),
+            F.greatest(s["most"], s["now"] + 1).alias("most")), lambda s: s["most"])
+
+    def split(t: Column) -> Column:
+        few = F.length(t) - F.length(F.translate(t, "(", "")) <= USUAL_NESTING
+        usual = F.regexp_extract_all(t, pattern(F.lit(USUAL_NESTING)), F.lit(0))
+        return F.when(few | (nesting(t) <= USUAL_NESTING), usual).otherwise(F.regexp_extract_all(t, pattern(nesting(t)), F.lit(0)))
+
+    # The one-element array computes the text once for all of its uses.
+    parts = F.get(F.transform(F.array(text), split), F.lit(0))
+    return F.transform(parts, lambda a: F.trim(a))
 
 
 # ---------------------------------------------------------------- argument values
@@ -163,7 +186,7 @@ def ref_list(arg: Column) -> Column:
 def list_items(arg: Column) -> Column:
     """Top-level items of a parenthesised list argument; null for '$'."""
     inner = F.regexp_extract(arg, r"(?s)^\((.*)\)$", 1)
-    return F.when(arg.startswith("("), F.transform(F.regexp_extract_all(inner, F.lit(ARG), 0), lambda a: F.trim(a)))
+    return F.when(arg.startswith("("), split_arguments(inner))
 
 
 def value_text(item: Column) -> Column:
@@ -191,22 +214,23 @@ def category_name(entity: Column) -> Column:
 
 def property_values(ents: DataFrame) -> DataFrame:
     """One typed value text per single, enumerated, bounded or list property instance."""
-    props = ents.where(F.col("entity").isin(*PROPERTY_KINDS))
+    # List items and values are computed columns: inlined into each use, they make plans that take seconds to optimise.
+    props = with_computed(ents.where(F.col("entity").isin(*PROPERTY_KINDS)), "items", list_items(_arg(2)))
     kind = F.element_at(F.create_map(*[x for k, v in PROPERTY_KINDS.items() for x in (F.lit(k), F.lit(v))]),
                         F.col("entity"))
     single = value_text(_arg(2))
-    joined = F.array_join(F.transform(list_items(_arg(2)), lambda i: value_text(i)["value"]), ", ")
+    joined = F.array_join(F.transform("items", lambda i: value_text(i)["value"]), ", ")
     lower, upper = value_text(_arg(3))["value"], value_text(_arg(2))["value"]
     bounded = F.when(lower.isNotNull() | upper.isNotNull(),
                      F.concat(F.coalesce(lower, F.lit("")), F.lit(" - "), F.coalesce(upper, F.lit(""))))
     k = F.col("kind")
     value = (F.when(k == "single", single["value"])
-             .when(k.isin("enumerated", "list"), F.when(F.size(list_items(_arg(2))) > 0, joined))
+             .when(k.isin("enumerated", "list"), F.when(F.size("items") > 0, joined))
              .when(k == "bounded", bounded))
     vtype = F.when(k == "single", single["value_type"]).otherwise(F.lit("string"))
-    out = props.withColumn("kind", kind).select(
+    out = with_computed(props.withColumn("kind", kind), "value", value).select(
         "object_id", F.col("express_id").alias("prop_id"), "kind", step_string(_arg(0)).alias("name"),
-        value.alias("value"), vtype.alias("value_type"))
+        "value", vtype.alias("value_type"))
     return out.where(F.col("value").isNotNull())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,33 @@ from eavlake.sources import tables
 class Model:
     """Lazily built model tables of a set of stored files (shared by the IFC jobs)."""
 
-    def __init__(self, lines: DataFrame, materialize: bool = True):
-        entities = ifc.ifc_entities(lines)
-        # Every model table reads the parsed instances several times; writing them
-        # once to the shared checkpoint folder keeps the text scan to one pass.
-        self.entities = stage(entities, "ifc_entities") if materialize else entities
-        values = ifc.property_values(self.entities)
-        elements = ifc.elements(self.entities)
-        # Both are read by several of the tables below; stage them once as well.
-        self.values = stage(values, "ifc_values") if materialize else values
-        self.elements = stage(elements, "ifc_elements") if materialize else elements
-        self.levels = ifc.storey_levels(self.entities, self.elements)
-        self.type_props = ifc.type_properties(self.entities, self.elements, self.values)
-        self.instance_props = ifc.instance_properties(self.entities, self.elements, self.values)
+    def __init__(self, lines: DataFrame):
+        self.lines = lines
+
+    # Tables that several others read are written once to the shared checkpoint folder.
+    @cached_property
+    def entities(self) -> DataFrame:
+        return stage(ifc.ifc_entities(self.lines), "ifc_entities")
+
+    @cached_property
+    def values(self) -> DataFrame:
+        return stage(ifc.property_values(self.entities), "ifc_values")
+
+    @cached_property
+    def elements(self) -> DataFrame:
+        return stage(ifc.elements(self.entities), "ifc_elements")
+
+    @cached_property
+    def levels(self) -> DataFrame:
+        return ifc.storey_levels(self.entities, self.elements)
+
+    @cached_property
+    def type_props(self) -> DataFrame:
+        return ifc.type_properties(self.entities, self.elements, self.values)
+
+    @cached_property
+    def instance_props(self) -> DataFrame:
+        return ifc.instance_properties(self.entities, self.elements, self.values)
 
     def resolved(self) -> DataFrame:
         return ifc.resolved_properties(self.elements, self.levels, self.type_props, self.instance_props)
