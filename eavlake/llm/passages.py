@@ -4,34 +4,34 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from eavlake.session import materialize
 
 WINDOW = 8  # neighbouring positions of which one suffix is kept
 GRAM = 5  # words whose hash orders the positions of a window
-BITS = 9  # of each of the WINDOW - 1 words kept on either side of a suffix
+CODE = 6  # bytes kept of the hash of a run of min_words words
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2^64
-MATCH, HEAD, TAIL = 0, 1, 2
 
 
 def suffixes(data: bytes, min_words: int) -> tuple[np.ndarray, ...]:
-    """Sampled suffixes of a text: word position, hash of the ``min_words - WINDOW + 1`` words from
-    there on, packed hashes of the words before and after those, and how many words come after.
+    """Sampled suffixes of a text, each with the runs of ``min_words`` words that chose it.
+
+    Gives the word at which a suffix's first run starts, the hash of the ``min_words - WINDOW + 1``
+    words that all its runs have in common, how many runs it has, and the codes of all runs in order.
+    Every run of the text belongs to one suffix, and equal runs to suffixes of equal hash.
     """
     words = data.split()
     size, reach = len(words), min_words - WINDOW + 1
     if size < min_words:
-        return (np.zeros(0, np.int64),) * 5
+        return *(np.zeros(0, np.int64),) * 3, np.zeros((0, CODE), np.uint8)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, size)
     powers = np.full(size + 1, BASE, np.uint64)
     powers[0] = 1
@@ -47,14 +47,12 @@ def suffixes(data: bytes, min_words: int) -> tuple[np.ndarray, ...]:
         value *= np.uint64(0xBF58476D1CE4E5B9)
         return value ^ value >> np.uint64(29)
 
-    starts = size - reach + 1
-    order = run(GRAM)[:starts]
-    least = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(1) + np.arange(starts - WINDOW + 1)
-    at = np.unique(least)
-    short = np.pad((hashes >> np.uint64(64 - BITS)).astype(np.int64), WINDOW)
-    before = sum(short[at + WINDOW - 1 - step] << BITS * step for step in range(WINDOW - 1))
-    after = sum(short[at + WINDOW + reach + step] << BITS * step for step in range(WINDOW - 1))
-    return at, run(reach)[at].view(np.int64), before, after, np.minimum(size - reach - at, WINDOW - 1)
+    runs = size - min_words + 1
+    order = run(GRAM)[:size - reach + 1]
+    least = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(1) + np.arange(runs)
+    at, first = np.unique(least, return_index=True)
+    codes = run(min_words).view(np.uint8).reshape(-1, 8)[:, :CODE]
+    return first, run(reach)[at].view(np.int64), np.diff(first, append=runs), codes
 
 
 def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int = 50) -> DataFrame:
@@ -65,85 +63,70 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
     text count as one document; null, short and empty texts have no passages.
 
     Of every ``WINDOW`` neighbouring suffixes the one with the least hash of its first words is kept,
-    so equal passages keep the same suffixes. They are sorted over the cluster by their next
-    ``min_words - WINDOW + 1`` words (as a hash), then by document. Each is compared with its
-    neighbour from the document before, and the match is extended by the words to the left and
-    right. Any passage of ``min_words`` has a suffix that reaches its whole length this way.
-    However many documents share a passage, each has one neighbour, and the sort order splits them
-    over tasks. The words at the ends are compared by ``BITS`` bits of their hashes: about one end in
-    500 takes in one word too many.
+    so equal runs of ``min_words`` words keep the same suffix. Suffixes are sorted over the cluster by
+    their next ``min_words - WINDOW + 1`` words (as a hash), then by document, which splits a passage
+    of many documents over tasks. Where all suffixes of a hash have the same runs, the runs of all but
+    the first document are repeats. Elsewhere, as at the ends of a passage and among its variants,
+    each run is looked up by itself: it is a repeat if the first document that has it is another one.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     source = source.select("doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), "text")
     id_fields, long = source.drop("text").schema.fields, LongType()
-    suffix_type = StructType([*id_fields, *[StructField(n, long) for n in ("at", "key", "before", "after", "rest")]])
+    suffix_type = StructType([*id_fields, StructField("start_word", long), StructField("key", long), StructField("runs", BinaryType())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
             found = [suffixes(t.as_py() or b"", min_words) for t in batch.column("text")]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 5
+            first, key, number, codes = (np.concatenate(c) for c in zip(*found, strict=True))
+            ends = np.concatenate([[0], np.cumsum(number) * CODE]).astype(np.int32)
+            runs = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(codes.tobytes())])
             ids = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*ids.columns, *map(pa.array, columns)], names=suffix_type.names)
+            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(first), pa.array(key), runs], names=suffix_type.names)
 
     order = ["key", "doc_id", "text_hash"]
     in_order = source.mapInArrow(sample, suffix_type).repartitionByRange(*order).sortWithinPartitions(*order)
-    other = [StructField(f"other_{f.name}", f.dataType) for f in suffix_type.fields]
-    pair_type = StructType([StructField("kind", IntegerType()), StructField("task", IntegerType()), *suffix_type.fields, *other])
-    found = materialize(in_order.mapInArrow(lambda b: neighbours(b, pair_type.names), pair_type), "passages")
-
-    # The first document of a task has its neighbour at the end of the task before.
-    tails = found.where(F.col("kind") == TAIL).select("task", *[F.col(c).alias(f"other_{c}") for c in suffix_type.names])
-    heads = found.where(F.col("kind") == HEAD).select("task", *suffix_type.names)
-    tasks = tails.select("task", F.lead("task").over(Window.orderBy("task")).alias("next"))
-    joined = tails.join(tasks, "task").drop("task").withColumnRenamed("next", "task").join(heads, "task")
-    joined = joined.where("key = other_key AND text_hash != other_text_hash")
-    pairs = found.where(F.col("kind") == MATCH).drop("kind", "task").unionByName(joined.drop("task"))
-
-    def same(side: str, room: str) -> Column:
-        """Equal words next to both suffixes, up to where either text ends."""
-        apart = F.col(side).bitwiseXOR(F.col(f"other_{side}"))
-        equal = [(apart.bitwiseAND(F.lit((1 << BITS * k) - 1)) == 0).cast("int") for k in range(1, WINDOW)]
-        return F.least(reduce(Column.__add__, equal), room, f"other_{room}")
-
-    pairs = pairs.select("doc_id", "text_hash", F.col("other_doc_id").alias("also_in"),
-                         (F.col("at") - same("before", "at")).alias("start_word"),
-                         (F.col("at") + min_words - WINDOW + 1 + same("after", "rest")).alias("end_word"))
-    return merged_ranges(pairs.where(F.col("end_word") - F.col("start_word") >= min_words))
-
-
-def neighbours(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Suffixes in sort order, each with the last suffix of the document before if their keys are equal.
-
-    Also gives the suffixes of the first document, which lack a neighbour here, and the last suffix.
+    shared_type = StructType([*suffix_type.fields, StructField("also_in", id_fields[0].dataType), StructField("settled", BooleanType())])
+    found = materialize(in_order.mapInArrow(lambda b: shared_suffixes(b, shared_type.names), shared_type), "passages")
+    number = (F.length("runs") / CODE).cast("int")
+    settled = found.where("settled").select("doc_id", "text_hash", "also_in", "start_word", (F.col("start_word") + number + min_words - 1).alias("end_word"))
+
+    codes = F.transform(F.sequence(F.lit(0), number - 1), lambda i: F.substring("runs", i * CODE + 1, F.lit(CODE)))
+    runs = found.where("NOT settled").select("doc_id", "text_hash", "start_word", "key", F.posexplode(codes).alias("step", "code"))
+    runs = runs.select("doc_id", "text_hash", (F.col("start_word") + F.col("step")).alias("start_word"), F.xxhash64("key", "code").alias("run"))
+    document = F.struct("doc_id", "text_hash")
+    first = runs.groupBy("run").agg(F.min(document).alias("first"), F.max(document).alias("last")).where("first.text_hash != last.text_hash")
+    # Written first, so that the join reads it plainly and can split a run that most documents have.
+    first = materialize(first.select("run", F.col("first.doc_id").alias("also_in"), F.col("first.text_hash").alias("first_hash")), "passages")
+    looked_up = runs.join(first, "run").where("text_hash != first_hash").select(
+        "doc_id", "text_hash", "also_in", "start_word", (F.col("start_word") + min_words).alias("end_word"))
+    return merged_ranges(settled.unionByName(looked_up))
+
+
+def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Of suffixes in sort order, those whose key several documents have.
+
+    If all suffixes of a key have the same runs, those of later documents are given as settled, with
+    the first document. Else all of them are given as open, also those of the first document. Keys at
+    either end of a batch may go on in the next one, so they are always open.
     """
-    task, held = TaskContext.get().partitionId(), None
-
-    def rows(kind: int, own: pa.Table, other: pa.Table | None) -> Iterator[pa.RecordBatch]:
-        first = [pa.array([v] * len(own), pa.int32()) for v in (kind, task)]
-        others = other.columns if other else [pa.nulls(len(own), f.type) for f in own.schema]
-        yield from pa.table([*first, *own.columns, *others], names=names).to_batches()
-
     for batch in batches:
         if not len(batch):
             continue
-        table = pa.Table.from_batches([batch])
-        carried = len(held) if held else 0
-        table = pa.concat_tables([held, table]) if held else table
-        key, text = table["key"].to_numpy(), table["text_hash"].to_numpy()
-        begins = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])
-        previous = np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0)) - 1
-        new = np.arange(carried, len(key))
-        matched = new[(previous[new] >= 0) & (key[previous[new]] == key[new])]
-        if len(matched):
-            yield from rows(MATCH, table.take(pa.array(matched)), table.take(pa.array(previous[matched])))
-        first = new[previous[new] < 0]
-        if len(first):
-            yield from rows(HEAD, table.take(pa.array(first)), None)
-        last = len(key) - 1
-        held = table.take(pa.array([i for i in (previous[last], last) if i >= 0]))
-    if held:
-        yield from rows(TAIL, held.slice(len(held) - 1), None)
+        key, text = batch["key"].to_numpy(), batch["text_hash"].to_numpy()
+        runs = batch["runs"].dictionary_encode().indices.to_numpy()
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        begins, group = np.flatnonzero(new), np.cumsum(new) - 1
+        first = begins[group]
+        later = text != text[first]
+        shared, varied = (np.logical_or.reduceat(x, begins) for x in (later, runs != runs[first]))
+        shared[[0, -1]] = varied[[0, -1]] = True
+        settled = later & ~varied[group]
+        kept = np.flatnonzero(settled | (shared & varied)[group])
+        also_in = batch["doc_id"].take(pa.array(first[kept]))
+        yield pa.RecordBatch.from_arrays([*batch.take(pa.array(kept)).columns, also_in, pa.array(settled[kept])], names=names)
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:

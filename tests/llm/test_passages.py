@@ -45,11 +45,19 @@ def test_finds_what_brute_force_finds(spark):
     texts = made_up_texts(random.Random(4))
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA).repartition(5)
     rows = repeated_passages(docs, "doc_id", "text").collect()
-    got, want = covered_words(rows), slow_ranges(texts, 50)
-    assert got.keys() == want.keys() and all(r.also_in < r.doc_id for r in rows)
-    # Ends are compared by few bits per word, so a rare end takes in one more word.
-    wrong = sum(len(got[i] ^ want[i]) for i in want)
-    assert wrong <= 6 and all(got[i] >= want[i] for i in want)
+    assert covered_words(rows) == slow_ranges(texts, 50) and all(r.also_in < r.doc_id for r in rows)
+
+
+def test_variants_of_a_passage_hide_no_repeat(spark):
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(64)]
+    texts = {}
+    for i in range(150):
+        start = rng.randrange(15)
+        part = passage[start:start + rng.randrange(43, 58)]
+        texts[i] = " ".join([f"a{i}", f"b{i}", *part, f"c{i}", f"d{i}"])
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA).repartition(5)
+    assert covered_words(repeated_passages(docs, "doc_id", "text").collect()) == slow_ranges(texts, 50)
 
 
 def test_cutting_keeps_the_first_copy(spark):
@@ -68,5 +76,5 @@ def test_one_passage_in_most_documents_and_no_documents(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit(passage + " own"), "id").alias("text"))
     rows = repeated_passages(docs, "doc_id", "text").collect()
     assert {r.doc_id for r in rows} == set(range(1, 3000)) and len(rows) == 2999
-    assert sum((r.start_word, r.end_word) == (0, 60) for r in rows) > 2900
+    assert all((r.start_word, r.end_word) == (0, 60) for r in rows)
     assert repeated_passages(docs.limit(0), "doc_id", "text").count() == 0
