@@ -46,19 +46,16 @@ RULES = [
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    A sentence ends at a full stop, colon or semicolon before white space, or at an empty line. Where
-    that finds none, every line is taken for a sentence of its own, as in notices without full stops.
+    A known sentence counts where it fills whole lines or the space between two stops: it starts
+    after a line break or after a full stop, colon or semicolon with white space, and ends before
+    one. Line breaks and punctuation within it do not matter, nor does what stands around it.
     """
+    stops = F.regexp_replace(F.lower(text), r"(?<=[.:;])\s+", "\n")
+    plain = F.concat(F.lit("\n"), F.regexp_replace(stops, r"[^a-z0-9\n]+", " "), F.lit("\n"))
+    sentences = "|".join(sorted(SENTENCES, key=len, reverse=True)).replace(" ", r"\s+")
+    found = F.transform(F.regexp_extract_all(plain, F.lit(rf"\n ?({sentences})(?= ?\n)"), F.lit(1)), lambda s: F.regexp_replace(s, r"\s+", " "))
     known, names = F.array(*map(F.lit, SENTENCES)), F.array(*map(F.lit, SENTENCES.values()))
-
-    def found(pattern: str) -> Column:
-        plain = F.transform(F.split(text, pattern), lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-        # Headings such as "Copyright 2020 A. B." or "1." may stand before a sentence; they are sentences of their own.
-        at = F.filter(F.transform(plain, lambda s: F.array_position(known, s)), lambda i: i > 0)
-        return F.transform(at, lambda i: F.get(names, (i - 1).cast("int")))
-
-    whole, lines = found(r"(?<=[.:;])\s+|\n\s*\n"), found(r"(?<=[.:;])\s+|\n")
-    ids = F.when(F.size(lines) > F.size(whole), lines).otherwise(whole)
+    ids = F.transform(found, lambda s: F.get(names, (F.array_position(known, s) - 1).cast("int")))
     return F.coalesce(ids, F.array().cast("array<string>"))
 
 

@@ -1,6 +1,67 @@
 from pyspark.sql import functions as F
 
-from eavlake.llm.licenses import SENTENCES, licenses, sentence_ids
+from eavlake.llm.licenses import RULES, SENTENCES, licenses, sentence_ids
+
+# Notices as their licences give them, with their punctuation and line breaks.
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""),
+    ("MIT", "Released under the MIT License."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""),
+    ("Apache-2.0", """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+"""),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""),
+    ("GPL-2.0-or-later", """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+"""),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+]
+
+
+def test_every_rule_finds_its_notice(spark):
+    assert {name for name, _ in NOTICES} == {name for name, _ in RULES}
+    texts = [(i, f"Title\nCopyright (c) 2020 A. Body\n{notice}\nmore") for i, (_, notice) in enumerate(NOTICES)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    got = dict(docs.select("doc_id", licenses(sentence_ids(F.col("text")))).collect())
+    assert got == {i: [name] for i, (name, _) in enumerate(NOTICES)}
 
 
 def test_rules_in_order(spark):
