@@ -73,6 +73,8 @@ def test_rules_in_order(spark):
         5: (". ".join(of[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")) + ".", ["BSD-3-Clause"]),
         6: ("Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"]),
         7: (of["bsd-names"].upper(), ["unknown"]),
+        8: ("a line without full stop\nReleased under the MIT License.\n" + BSD, ["BSD-2-Clause", "MIT"]),
+        9: ("a line without full stop\n" + BSD + "\nanother line\nReleased under the MIT License\nand one more", ["BSD-2-Clause", "MIT"]),
     }
     docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id int, text string")
     got = dict(docs.withColumn("s", sentence_ids(F.col("text"))).select("doc_id", licenses(F.col("s"))).collect())
