@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sentences of public licence texts and notices, normalised: lower case, letters and digits, single spaces.
+# Sentences of public licence texts and notices, normalised: lower case, letters and digits, single spaces. A * stands for names.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
     "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense "
@@ -32,6 +32,19 @@ SENTENCES = {
     "licensed under cc by nc 4 0": "cc-by-nc4-named",
     "licensed under cc by 4 0": "cc-by4-named",
     "licensed under cc by sa 4 0": "cc-by-sa4-named",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2-terms",
+    "licensed under cc0 1 0": "cc0-named",
+    "cc0 1 0 universal": "cc0-named",
+    "to the extent possible under law * has waived all copyright and related or neighboring rights to *": "cc0-waiver",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public "
+    "domain worldwide": "cc0-waiver",
+    "all rights reserved": "reserved",
+}
+SENTENCES |= {
+    f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} general public license as published by "
+    f"the free software foundation either version {version} of the license or at your option any later version": name
+    for work in ("program", "library")
+    for kind, version, name in [("lesser", "3", "lgpl3-later"), ("lesser", "2 1", "lgpl21-later"), ("library", "2", "lgpl2-later"), ("affero", "3", "agpl3-later")]
 }
 # Rules in order: a licence and the sentences that show it, in their order. Sentences that a rule took are not read again.
 RULES = [
@@ -40,6 +53,9 @@ RULES = [
     ("Apache-2.0", ["apache2-named", "apache2-comply"]), ("Apache-2.0", ["apache2-named"]), ("MIT", ["mit-named"]),
     ("GPL-3.0-or-later", ["gpl3-later"]), ("GPL-2.0-or-later", ["gpl2-later"]), ("GPL-3.0-only", ["gpl3-named"]),
     ("CC-BY-NC-4.0", ["cc-by-nc4-named"]), ("CC-BY-SA-4.0", ["cc-by-sa4-named"]), ("CC-BY-4.0", ["cc-by4-named"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]), ("LGPL-2.1-or-later", ["lgpl21-later"]), ("LGPL-2.0-or-later", ["lgpl2-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]), ("MPL-2.0", ["mpl2-terms"]), ("CC0-1.0", ["cc0-waiver"]), ("CC0-1.0", ["cc0-named"]),
+    ("proprietary", ["reserved"]),
 ]
 
 
@@ -52,15 +68,18 @@ def sentence_ids(text: Column) -> Column:
     """
     stops = F.regexp_replace(F.lower(text), r"(?<=[.:;])\s+", "\n")
     plain = F.concat(F.lit("\n"), F.regexp_replace(stops, r"[^a-z0-9\n]+", " "), F.lit("\n"))
-    sentences = "|".join(sorted(SENTENCES, key=len, reverse=True)).replace(" ", r"\s+")
-    found = F.transform(F.regexp_extract_all(plain, F.lit(rf"\n ?({sentences})(?= ?\n)"), F.lit(1)), lambda s: F.regexp_replace(s, r"\s+", " "))
-    known, names = F.array(*map(F.lit, SENTENCES)), F.array(*map(F.lit, SENTENCES.values()))
-    ids = F.transform(found, lambda s: F.get(names, (F.array_position(known, s) - 1).cast("int")))
+    patterns = {s.replace(" *", r"[a-z0-9\s]{1,200}?").replace(" ", r"\s+"): name for s, name in SENTENCES.items()}
+    found = F.regexp_extract_all(plain, F.lit(rf"\n ?({'|'.join(sorted(patterns, key=len, reverse=True))})(?= ?\n)"), F.lit(1))
+    known = F.array(*[F.struct(F.lit(f"^{p}$").alias("pattern"), F.lit(name).alias("name")) for p, name in patterns.items()])
+    ids = F.transform(found, lambda s: F.get(F.filter(known, lambda k: F.rlike(s, k["pattern"])), F.lit(0))["name"])
     return F.coalesce(ids, F.array().cast("array<string>"))
 
 
 def licenses(ids: Column) -> Column:
-    """Licences that a sequence of sentence identifiers shows, by ``RULES``; ``unknown`` if sentences are left over."""
+    """Licences that a sequence of sentence identifiers shows, by ``RULES``; ``unknown`` if sentences are left over.
+
+    Many notices of open licences also say that all rights are reserved, so ``proprietary`` counts only without another licence.
+    """
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" .*?".join(f"<{s}>" for s in parts).replace(" ", "")).alias("pattern"))
                       for name, parts in RULES])
     joined = F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")
@@ -71,5 +90,9 @@ def licenses(ids: Column) -> Column:
         return F.when(hit, F.struct(F.regexp_replace(state["rest"], rule["pattern"], F.lit("")).alias("rest"),
                                     F.array_union(state["found"], F.array(rule["name"])).alias("found"))).otherwise(state)
 
-    result = F.aggregate(rules, start, apply, lambda s: F.when(s["rest"] != "", F.array_union(s["found"], F.array(F.lit("unknown")))).otherwise(s["found"]))
+    def finish(state: Column) -> Column:
+        found = F.when(F.size(state["found"]) > 1, F.array_remove(state["found"], "proprietary")).otherwise(state["found"])
+        return F.when(state["rest"] != "", F.array_union(found, F.array(F.lit("unknown")))).otherwise(found)
+
+    result = F.aggregate(rules, start, apply, finish)
     return F.when(F.size(ids) > 0, result).otherwise(F.array().cast("array<string>"))

@@ -53,6 +53,38 @@ copyright notice and this permission notice appear in all copies.
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("LGPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Lesser General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""),
+    ("LGPL-2.1-or-later", """    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU Lesser General Public
+    License as published by the Free Software Foundation; either
+    version 2.1 of the License, or (at your option) any later version.
+"""),
+    ("LGPL-2.0-or-later", """    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU Library General Public
+    License as published by the Free Software Foundation; either
+    version 2 of the License, or (at your option) any later version.
+"""),
+    ("AGPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""),
+    ("CC0-1.0", """To the extent possible under law, A. N. Author has waived all copyright and
+related or neighboring rights to Some Work. This work is published from: France.
+"""),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide.
+"""),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("proprietary", "All rights reserved."),
 ]
 
 
@@ -75,6 +107,7 @@ def test_rules_in_order(spark):
         7: (of["bsd-names"].upper(), ["unknown"]),
         8: ("a line without full stop\nReleased under the MIT License.\n" + BSD, ["BSD-2-Clause", "MIT"]),
         9: ("a line without full stop\n" + BSD + "\nanother line\nReleased under the MIT License\nand one more", ["BSD-2-Clause", "MIT"]),
+        10: ("Copyright (c) 2020, A. Body. All rights reserved.\n\n" + BSD, ["BSD-2-Clause"]),
     }
     docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id int, text string")
     got = dict(docs.withColumn("s", sentence_ids(F.col("text"))).select("doc_id", licenses(F.col("s"))).collect())
