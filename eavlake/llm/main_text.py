@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
-UNREAD = frozenset("button head iframe noscript script select style svg template textarea title".split())
+UNREAD = frozenset("button iframe noscript script select style svg template textarea title".split())
 ENDS_LIKE = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MAIN_NAMES = re.compile(r"article|main|content|post|entry|story|body|text")
 SIDE_NAMES = re.compile(r"nav|menu|head|foot|side|aside|\bads?\b|advert|banner|sponsor|cookie|consent|notice|alert|comment|repl(y|ies)|share|social|"
@@ -42,7 +42,7 @@ class Page(HTMLParser):
             self.links += tag == "a"
         elif tag == "br" or tag in EMPTY:
             self.pieces.append((self.open[-1], " ", False))
-        elif tag not in ("html", "body"):
+        elif tag not in ("html", "head", "body"):
             if self.tags[self.open[-1]] in ENDS_LIKE.get(tag, ()):
                 self.open.pop()
             self.tags.append(tag)

@@ -24,6 +24,9 @@ def test_pages_made_up_for_the_test(spark):
            "<article><h1>News &eacute;</h1><p>First <b>bold</b>\n\n text.<br>More<p>Second &lt;p&gt;.</p></article>"
            "<section class='comments'><div class='comment'><p>Nice article, thanks a lot for it</p></div></section><footer>&copy; us</footer></body></html>",
     }
+    pages[5] = pages[4].replace("</head>", "")  # HTML lets this end tag be left out
+    pages[6] = pages[5].replace("<body>", "")
     frame = spark.createDataFrame([*pages.items()], "text int, html string")
     got = dict(frame.select("text", main_text(F.col("html"))).collect())
-    assert got == {0: "", 1: "", 2: "", 3: "plain & short", 4: "News é First bold text. More Second <p>."}
+    article = "News é First bold text. More Second <p>."
+    assert got == {0: "", 1: "", 2: "", 3: "plain & short", 4: article, 5: article, 6: article}
