@@ -84,7 +84,7 @@ class WordTokenizer:
     def split_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.by_letters and max(text) < "\u0250":
-            if text.isalpha():
+            if text.isalpha() and text.lower().isalpha():  # lower-casing a dotted capital I adds a mark, at which words are split
                 return self.letters(text)
             if marked := MARKED_WORD.fullmatch(text):
                 return b"".join(self.known[part.encode()] for part in marked.groups())

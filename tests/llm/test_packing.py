@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eavlake.llm.packing import Capacity, pack, plan_sequences
+from eavlake.llm.packing import Capacity, WordTokenizer, pack, plan_sequences
 
 
 @pytest.fixture
@@ -38,6 +38,13 @@ def test_round_trip_and_capacities(spark, tokenizer_file):
         assert [at for at, _ in sorted(held)] == [sum(n for _, n in sorted(held)[:i]) for i in range(len(held))]
 
 
+def test_words_with_any_latin_letter(tokenizer_file):
+    ours, tokenizer = WordTokenizer(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    for word in [w for c in letters for w in (c, c + "stanbul", "D" + c + "yar", "kad" + c, c + "stanbul!")]:
+        assert np.frombuffer(ours.encode(word.encode()), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_packs_close_to_the_lower_bound():
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.lognormal(5.5, 1.2, 50000).astype(int) + 1, 4096)
