@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavlake.llm import fingerprints, licenses, main_text, mixing, packing, passages, quality, search, simhash, url_filter
+from eavlake.llm import (alignment, fingerprints, licenses, main_text, mixing, packing, passages, pieces, quality, search, simhash, url_filter,
+                         whitening)
 from eavlake.session import materialize
 from eavlake.sources.tables import read_table
 
@@ -75,10 +76,49 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
-    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).withColumn("x", F.col("embedding").cast("array<double>"))
-    finite = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    steps = F.when(finite, F.transform("x", lambda x: F.floor(x * 1024)))
-    return search.exact_top_k(vectors, "vec_id", steps, F.col("vec_id") % 100 == 0)
+    steps = F.transform("x", lambda x: F.floor(x * 1024))
+    return search.exact_top_k(finite_vectors(spark, data_dir), "vec_id", steps, F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/64, on the 16 directions of most variance, each scaled to variance 1.
+
+    Copies of a vector count once in the fit. ``deviation`` is the squared distance from the mean in whole
+    numbers (times n squared), to check the fit by; ``explained`` is a direction's share of all variance.
+    """
+    steps = F.transform("x", lambda x: F.floor(x * 64) + 1_000_000)
+    vectors = finite_vectors(spark, data_dir).select("vec_id", steps.alias("x"))
+    model = whitening.fit_whitening(vectors, F.col("x"))
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    away = F.zip_with("x", F.lit(model.sums.tolist()).cast("array<long>"), lambda x, total: x * model.count - total)
+    rows = vectors.select("vec_id", F.aggregate(away, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"),
+                          F.posexplode(model.whitened(F.col("x"))).alias("place", "whitened"))
+    explained = F.get(F.lit((model.variances / model.total_variance).tolist()), F.col("place"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                       explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def finite_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as doubles in ``x``, without those that are null or hold a null, NaN or infinite component."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    return vectors.where(F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document, and how usual its links are."""
+    docs, folder = read_table(spark, data_dir, "documents", ["doc_id", "text"]), tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.aligned_tokens(docs, F.col("text"), ["doc_id"], *[os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and checksums of every document's ids and of the text that they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

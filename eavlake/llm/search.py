@@ -108,5 +108,8 @@ def exact_top_k(vectors: DataFrame, vec_id: str, components: Column, is_query: C
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows."""
+    if len(set(lists.value_lengths().to_pylist())) > 1:
+        raise ValueError("vectors differ in length")
     values = lists.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(lists), -1) if len(lists) else np.zeros((0, 1), np.int64)
