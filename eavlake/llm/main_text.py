@@ -13,12 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
+EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
 UNREAD = frozenset("button iframe noscript script select style svg template textarea title".split())
 ENDS_LIKE = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-MAIN_NAMES = re.compile(r"article|main|content|post|entry|story|body|text")
-SIDE_NAMES = re.compile(r"nav|menu|head|foot|side|aside|\bads?\b|advert|banner|sponsor|cookie|consent|notice|alert|comment|repl(y|ies)|share|social|"
-                        r"related|promo|form|login|search|subscri|newsletter|breadcrumb|widget|popup|modal|legal|copyright")
+SPACED = frozenset("br hr".split())  # of the elements without content, those that part words
+# Words in tag, class, id and role names that tell what an element is for: main text, surroundings, and
+# surroundings whose names articles bear at times.
+NAMES = [frozenset(group.split()) for group in (
+    "article main content post entry story body text",
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu menus nav navbar "
+    "navigation newsletter promo promoted related replies reply sidebar sponsor sponsored subscribe subscription topnav widget widgets",
+    "alert copyright form header legal login masthead modal notice popup promotion search share sharing signup social")]
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG_GROUPS = [{"p"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl"}, {"nav", "footer", "aside", "form", "header"},
               {"article", "main"}, {"div", "section"}]
 LEARNING_RATE, TREES, DEPTH = 0.3, 30, 3
@@ -29,7 +35,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.names = ["html"], [-1], [""]
+        self.tags, self.parents, self.names = ["html"], [-1], [frozenset()]
         self.pieces: list[tuple[int, str, bool]] = []  # element, text, whether it is link text
         self.open, self.links, self.unread = [0], 0, []
         self.feed(html)
@@ -40,18 +46,21 @@ class Page(HTMLParser):
             self.unread += [tag] if tag in UNREAD else []
         elif tag in INLINE:
             self.links += tag == "a"
-        elif tag == "br" or tag in EMPTY:
+        elif tag in SPACED:
             self.pieces.append((self.open[-1], " ", False))
+        elif tag in EMPTY:
+            pass
         elif tag not in ("html", "head", "body"):
             if self.tags[self.open[-1]] in ENDS_LIKE.get(tag, ()):
                 self.open.pop()
             self.tags.append(tag)
             self.parents.append(self.open[-1])
-            self.names.append(" ".join([tag, *[v for k, v in attrs if v and k in ("class", "id", "role")]]).lower().replace("_", "-"))
+            names = " ".join([tag, *[v for k, v in attrs if v and k in ("class", "id", "role")]])
+            self.names.append(frozenset(w.lower() for w in NAME_WORD.findall(names)))
             self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        if not self.unread:
+        if not self.unread and tag not in INLINE and (tag in SPACED or tag not in EMPTY):
             self.pieces.append((self.open[-1], " ", False))
 
     def handle_endtag(self, tag: str) -> None:
@@ -78,20 +87,22 @@ class Page(HTMLParser):
         for element, piece, linked in self.pieces:
             text[element] += len(piece)
             link[element] += linked * len(piece)
-        depth, place, side, main, children = (np.zeros(size) for _ in range(5))
-        for i in range(1, size):
-            place[i], depth[i] = children[parent[i]], depth[parent[i]] + 1
-            children[parent[i]] += 1
-            side[i] = side[parent[i]] or bool(SIDE_NAMES.search(self.names[i]))
-            main[i] = main[parent[i]] or bool(MAIN_NAMES.search(self.names[i]))
         for i in range(size - 1, 0, -1):
             for total in (text, link, elements, paragraphs):
                 total[parent[i]] += total[i]
-        own_side = [bool(SIDE_NAMES.search(n)) for n in self.names]
+        depth, place, children = (np.zeros(size) for _ in range(3))
+        named = np.array([[not group.isdisjoint(n) for group in NAMES] for n in self.names])
+        # Share of the page's text in the nearest element that is named so. A name around nearly all of it tells nothing.
+        within = np.full((size, len(NAMES)), -1.0)
+        for i in range(1, size):
+            place[i], depth[i] = children[parent[i]], depth[parent[i]] + 1
+            children[parent[i]] += 1
+            share = text[i] / (text[0] + 1)
+            within[i] = np.where(named[i] & (share < 0.9), share, within[parent[i]])
         groups = [[t in group for t in self.tags] for group in TAG_GROUPS]
         above = np.maximum(parent, 0)
         return np.column_stack([np.log1p(text), link / (text + 1), np.log1p(text / elements), np.log1p(elements), np.log1p(paragraphs), depth, place,
-                                children[above], text / (text[above] + 1), side, main, own_side, *groups]).astype(np.float32)
+                                children[above], text / (text[above] + 1), *within.T, *named.T, *groups]).astype(np.float32)
 
     def text(self, scores: np.ndarray) -> str:
         """Text of the kept elements. A dropped element drops all below it; within that rule the
@@ -158,11 +169,15 @@ def made_up_page(rng: random.Random) -> str:
     links = lambda n: "".join(f"<li><a href='#'>{words(rng.randrange(1, 4))}</a></li>" for _ in range(n))
     attr = lambda names: rng.choice(["class", "id"]) + f"='{rng.choice(names.split())}'"
     prose = lambda mark: "".join(f"<p>{mark}{words(rng.choice([1, 3, 12, 40, 90]))}</p>" for _ in range(rng.choice([1, 2, 5, 12])))
-    heading = f"<h1>{MARK}{words(6)}</h1>"
-    listing = rng.choice(["", "", f"<ul><li>{MARK}{words(9)}</li><li>{MARK}{words(20)}</li></ul>", f"<blockquote><p>{MARK}{words(20)}</p></blockquote>"])
+    heading = f"<h1{rng.choice(['', ' class=headline', ' class=header'])}>{MARK}{words(6)}</h1>"
+    listing = rng.choice(["", "", f"<ul><li>{MARK}{words(9)}</li><li>{MARK}{words(20)}</li></ul>", f"<blockquote><p>{MARK}{words(20)}</p></blockquote>",
+                          f"<table><thead><tr><th>{MARK}{words(1)}</th><th>{MARK}{words(2)}</th></tr></thead>"
+                          + f"<tr><td>{MARK}{words(1)}</td><td>{MARK}{words(3)}</td></tr>" * 4 + "</table>"])
     advert = rng.choice(["", f"<div {attr('ad ads advert banner sponsored promo')}>{rng.choice(['', '<p>'])}{words(rng.choice([4, 9, 30]))}</div>"])
     body = heading + prose(MARK) + rng.choice(["", advert]) + listing + rng.choice(["", f"<h2>{MARK}{words(3)}</h2>"]) + prose(MARK)
-    start, end = rng.choice([("<article>", "</article>"), ("<main>", "</main>"), (f"<div {attr('content post entry story article-body text')}>", "</div>"),
+    # Main content may carry names that also mark surroundings.
+    named = attr("information platform headline performance header-image share-enabled search-result form-guide")
+    start, end = rng.choice([(f"<article {named}>", "</article>"), (f"<div {named}>", "</div>"), ("<article>", "</article>"), ("<main>", "</main>"), (f"<div {attr('content post entry story article-body text')}>", "</div>"),
                              ("<div>", "</div>"), ("<main><article>", "</article></main>"), ("<section>", "</section>")])
     before = [f"<nav><ul>{links(rng.randrange(3, 12))}</ul></nav>", f"<header><p>{words(4)}</p></header>", f"<div {attr('menu navbar header topnav')}><ul>{links(6)}</ul></div>",
               f"<div {attr('cookie-notice consent alert')}><p>{words(rng.choice([8, 40]))}</p></div>", advert, f"<form><p>{words(5)}</p></form>"]
@@ -171,7 +186,8 @@ def made_up_page(rng: random.Random) -> str:
              f"<{rng.choice(['section', 'div'])} {attr('comments replies comment-list')}><h2>{words(2)}</h2>{comments}</{rng.choice(['section', 'div'])}>",
              f"<div {attr('newsletter subscribe login share')}><p>{words(12)}</p></div>", advert]
     choose = lambda parts: "".join(rng.sample(parts, rng.randrange(1, len(parts))))
-    return f"<html><body>{choose(before)}{start}{body}{end}{choose(after)}</body></html>"
+    around, close = rng.choice([("", ""), ("", ""), (f"<div {attr('page has-sidebar with-comments')}>", "</div>")])
+    return f"<html><body>{around}{choose(before)}{start}{body}{end}{choose(after)}{close}</body></html>"
 
 
 @lru_cache(maxsize=1)
