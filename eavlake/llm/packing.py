@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from eavlake.session import materialize
 
 CACHED_WORDS = 800_000
+TEXTS = 1000  # texts whose tokens are held at once
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class KnownWords(dict):
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with the ids of up to ``CACHED_WORDS`` words kept between texts.
+    """Token ids of whole texts, with the ids of up to ``CACHED_WORDS`` words kept until ``forget``.
 
     Holds for tokenizers that drop white space and split at it, so that each word's ids do not depend
     on its neighbours. If the tokenizer treats plain Latin words as lower-case byte-level runs of
@@ -81,12 +82,17 @@ class WordTokenizer:
             self.known.clear()
         return b"".join(map(self.known.__getitem__, data.split()))
 
+    def forget(self) -> None:
+        """Free the kept words: Python processes outlive their tasks."""
+        self.known.clear()
+
     def split_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.by_letters and max(text) < "\u0250":
-            if text.isalpha() and text.lower().isalpha():  # lower-casing a dotted capital I adds a mark, at which words are split
+            # Lower-casing a dotted capital I adds a mark, at which words are split.
+            if text.isalpha() and text.lower().isalpha():
                 return self.letters(text)
-            if marked := MARKED_WORD.fullmatch(text):
+            if (marked := MARKED_WORD.fullmatch(text)) and marked[1].lower().isalpha():
                 return b"".join(self.known[part.encode()] for part in marked.groups())
         return self.whole(text)
 
@@ -120,24 +126,27 @@ def token_pieces(docs: DataFrame, text: Column, keep: list[str], tokenizer_file:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, seen = word_tokenizer(tokenizer_file), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in batches:
-            rows, numbers, starts, lengths, ranks, parts = [], [], [], [], [], []
-            for row, data in enumerate(batch.column("_text")):
-                ids = tokenizer.encode(data.as_py() or b"") + end
-                for number, at in enumerate(range(0, len(ids), step)):
-                    parts.append(ids[at:at + step])
-                    length = len(parts[-1]) // 4
-                    rows.append(row)
-                    numbers.append(number)
-                    starts.append(at // 4)
-                    lengths.append(length)
-                    ranks.append(seen[length])
-                    seen[length] += 1
-            kept = batch.select(keep).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array(parts, pa.binary()), pa.array([task] * len(rows), pa.int32()), pa.array(ranks, pa.int64())],
-                names=schema.names)
+        try:
+            for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
+                rows, numbers, starts, lengths, ranks, parts = [], [], [], [], [], []
+                for row, data in enumerate(batch.column("_text")):
+                    ids = tokenizer.encode(data.as_py() or b"") + end
+                    for number, at in enumerate(range(0, len(ids), step)):
+                        parts.append(ids[at:at + step])
+                        length = len(parts[-1]) // 4
+                        rows.append(row)
+                        numbers.append(number)
+                        starts.append(at // 4)
+                        lengths.append(length)
+                        ranks.append(seen[length])
+                        seen[length] += 1
+                kept = batch.select(keep).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
+                     pa.array(parts, pa.binary()), pa.array([task] * len(rows), pa.int32()), pa.array(ranks, pa.int64())],
+                    names=schema.names)
+        finally:
+            tokenizer.forget()
 
     return source.mapInArrow(cut, schema)
 

@@ -18,6 +18,7 @@ from eavlake.session import materialize
 WINDOW = 8  # neighbouring positions of which one suffix is kept
 GRAM = 5  # words whose hash orders the positions of a window
 CODE = 6  # bytes kept of the hash of a run of min_words words
+TEXTS = 500  # texts whose suffixes are held at once
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2^64
 
 
@@ -75,9 +76,7 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
     suffix_type = StructType([*id_fields, StructField("start_word", long), StructField("key", long), StructField("runs", BinaryType())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
             found = [suffixes(t.as_py() or b"", min_words) for t in batch.column("text")]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             first, key, number, codes = (np.concatenate(c) for c in zip(*found, strict=True))

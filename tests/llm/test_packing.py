@@ -41,7 +41,7 @@ def test_round_trip_and_capacities(spark, tokenizer_file):
 def test_words_with_any_latin_letter(tokenizer_file):
     ours, tokenizer = WordTokenizer(tokenizer_file), Tokenizer.from_file(tokenizer_file)
     letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
-    for word in [w for c in letters for w in (c, c + "stanbul", "D" + c + "yar", "kad" + c, c + "stanbul!")]:
+    for word in [w for c in letters for w in (c, c + "stanbul", "D" + c + "yar", "kad" + c, c + "stanbul!", "tat" + c + ",", "D" + c + ".b" + c + "?")]:
         assert np.frombuffer(ours.encode(word.encode()), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
