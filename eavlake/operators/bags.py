@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavlake.functions.columns import with_computed
+from eavlake.functions.json import parse_single, single_value
 from eavlake.functions.numbers import ELEMENT_SCALE, to_decimal
 from eavlake.functions.timestamps import is_rfc3339, key_instant
 
@@ -27,8 +28,10 @@ INVALID_TIMESTAMP = "invalid timestamp"
 NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _props_variant() -> Column:
-    return F.from_json(F.col("properties"), "map<string,variant>", {"allowSingleQuotes": "false"})
+def _with_properties(bags: DataFrame) -> DataFrame:
+    """Adds ``_props``, the properties by name; null unless the text is one JSON object."""
+    parsed = with_computed(bags, "_json", parse_single(F.col("properties"), "map<string,variant>"))
+    return with_computed(parsed, "_props", single_value(F.col("properties"), F.col("_json"))).drop("_json")
 
 
 def bag_reason(props: Column) -> Column:
@@ -41,8 +44,7 @@ def bag_reason(props: Column) -> Column:
 
 def bag_rejects(bags: DataFrame) -> DataFrame:
     """One row per distinct (bag_id, express_id) that yields no EAV rows, with the reason."""
-    judged = bags.select("bag_id", "express_id", "project", "filename",
-                         bag_reason(_props_variant()).alias("reason"))
+    judged = _with_properties(bags).select("bag_id", "express_id", "project", "filename", bag_reason(F.col("_props")).alias("reason"))
     return judged.where(F.col("reason").isNotNull()).dropDuplicates(["bag_id", "express_id"])
 
 
@@ -61,9 +63,8 @@ def bag_entries(bags: DataFrame) -> DataFrame:
     Output: project, filename, timestamp (100 ms key), id, param_name, the five EAV
     value columns, and bag_id, express_id, entry_pos for ordering conflicts.
     """
-    props = _props_variant()
-    nested = F.col("properties").rlike(r"\[|\{.*\{")
-    usable = (with_computed(bags, "_props", props)
+    nested = F.col("properties").rlike(r"(?s)\[|\{.*\{")
+    usable = (_with_properties(bags)
               .where(bag_reason(F.col("_props")).isNull())
               .withColumn("_text", F.when(nested, F.from_json(F.col("properties"), "map<string,string>", {"allowSingleQuotes": "false"}))))
     entries = usable.select(

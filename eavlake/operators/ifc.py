@@ -294,9 +294,8 @@ def type_properties(ents: DataFrame, elems: DataFrame, values: DataFrame) -> Dat
                         F.when(F.col("n_args") > 5, ref_list(_arg(5))).alias("_sets")).join(
         rels.select("object_id", "type_id").distinct(), ["object_id", "type_id"], "left_semi")
     sets = types.select("object_id", "type_id", F.posexplode("_sets").alias("set_ord", "pset_id"))
-    psets = ents.select("object_id", F.col("express_id").alias("pset_id"),
-                        step_string(_arg(2)).alias("set_name"),
-                        F.when(F.col("n_args") > 4, ref_list(_arg(4))).alias("props"))
+    psets = ents.where(F.col("entity") == "IFCPROPERTYSET").select(
+        "object_id", F.col("express_id").alias("pset_id"), step_string(_arg(2)).alias("set_name"), ref_list(_arg(4)).alias("props"))
     set_props = _set_properties(psets, values)
     per_type = sets.join(set_props, ["object_id", "pset_id"])
     members = rels.join(elems.select("object_id", F.col("express_id").alias("element_id"), "global_id"),
@@ -346,7 +345,7 @@ def resolved_properties(elems: DataFrame, levels: DataFrame, type_props: DataFra
     win = cands.groupBy("object_id", "element_id", "global_id", "name").agg(
         F.max_by(F.struct("value", "value_type"), "_p").alias("_w"))
     v, t = F.col("_w.value"), F.col("_w.value_type")
-    falsy = v.isNull() | (v == "") | (v == "false") | ((t == "number") & (v.try_cast("double") == 0))
+    falsy = v.isNull() | (v == "") | ((t == "boolean") & (v == "false")) | ((t == "number") & (v.try_cast("double") == 0))
     return win.where(~falsy).select("object_id", "global_id", F.col("name").alias("param_name"),
                                     v.alias("value"), t.alias("value_type"))
 

@@ -10,9 +10,8 @@ Validation follows the producer's rules, first failure wins:
 4. 'invalid timestamp'  not strict RFC3339
 5. 'key too long'       project, filename or an item id over 255 characters
 
-Field names match case-insensitively. Parsing is one ``from_json`` per record with a
-corrupt-record column, so the whole check runs inside whole-stage code generation on
-the executors that read the records; nothing is shuffled here.
+Field names match case-insensitively; fields that the shape does not have may hold
+anything. The check runs on the executors that read the records; nothing is shuffled here.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eavlake.functions.columns import with_computed
+from eavlake.functions.json import holds_other_than_text, parse_single, single_value
 from eavlake.functions.numbers import beyond_float32
 from eavlake.functions.timestamps import is_rfc3339, key_instant
 
@@ -37,7 +37,6 @@ INVALID_TIMESTAMP = "invalid timestamp"
 KEY_TOO_LONG = "key too long"
 
 MAX_KEY_LENGTH = 255
-CORRUPT = "_corrupt"
 
 # LCA item fields: the material name and six indicators, in table order.
 LCA_NUMBER_FIELDS = ["gwp_absolute", "gwp_relative", "penr_absolute", "penr_relative",
@@ -80,7 +79,6 @@ def envelope_schema(kind: MessageKind) -> T.StructType:
         T.StructField("filename", T.StringType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("data", T.ArrayType(kind.item_schema)),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 
@@ -100,11 +98,11 @@ def fold_keys(text: Column, names: list[str]) -> Column:
     return F.when(text.rlike(_UPPER_KEY), folded).otherwise(text)
 
 
-def non_string_value(text: Column, names: list[str]) -> Column:
-    """True when a key of ``names`` (any case) holds a number, boolean, array or object.
+def suspect_value(text: Column, names: list[str]) -> Column:
+    """True when some key spelt like one of ``names`` (any case), at any depth, holds a value other than text or null.
 
-    JSON readers coerce such values to text; the message shape wants strings, so
-    these payloads are parse errors. null stays allowed (it means 'missing').
+    JSON readers turn such values into text, where the message shape wants text. Few payloads
+    have any, and only those are looked at closely.
     """
     pattern = r'(?i)"(?:' + "|".join(names) + r')"\s*:\s*[-0-9tf\[{]'
     return F.coalesce(text.rlike(pattern), F.lit(False))
@@ -118,18 +116,21 @@ def parse_records(records: DataFrame, kind: MessageKind) -> DataFrame:
     ``reason`` (null when valid) and ``key_ts`` (100 ms key instant when valid).
     """
     payload = F.col("payload")
-    msg = F.from_json(fold_keys(payload, kind.field_names), envelope_schema(kind),
-                      {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = with_computed(records.where(payload.isNotNull() & (payload != "")), "msg", msg)
+    folded = fold_keys(payload, kind.field_names)
+    parsed = with_computed(records.where(payload.isNotNull() & (payload != "")), "_json",
+                           parse_single(folded, envelope_schema(kind).simpleString()))
+    parsed = with_computed(parsed, "msg", single_value(payload, F.col("_json"))).drop("_json")
     m = F.col("msg")
     data = m["data"]
     out_of_range = F.exists(data, lambda it: _any([beyond_float32(it[n]) for n in kind.number_fields]))
     long_id = F.exists(data, lambda it: F.length(it["id"]) > MAX_KEY_LENGTH)
-    string_fields = ["project", "filename", "timestamp"] + [
-        f.name for f in kind.item_schema.fields if isinstance(f.dataType, T.StringType)]
+    texts = ["project", "filename", "timestamp"]
+    item_texts = [f.name for f in kind.item_schema.fields if isinstance(f.dataType, T.StringType)]
+    raw = F.try_parse_json(folded)
+    wrong_text = F.when(suspect_value(payload, texts + item_texts), holds_other_than_text(raw, texts) | F.coalesce(
+        F.exists(F.try_variant_get(raw, "$.data", "array<variant>"), lambda it: holds_other_than_text(it, item_texts)), F.lit(False)))
     reason = (
-        F.when(m.isNull() | m[CORRUPT].isNotNull() | F.coalesce(out_of_range, F.lit(False))
-               | non_string_value(payload, string_fields), F.lit(PARSE_ERROR))
+        F.when(m.isNull() | F.coalesce(out_of_range, F.lit(False)) | F.coalesce(wrong_text, F.lit(False)), F.lit(PARSE_ERROR))
         .when(F.coalesce(m["project"], F.lit("")) == "", F.lit(MISSING_PROJECT))
         .when(F.coalesce(m["filename"], F.lit("")) == "", F.lit(MISSING_FILENAME))
         .when(F.coalesce(m["timestamp"], F.lit("")) == "", F.lit(MISSING_TIMESTAMP))

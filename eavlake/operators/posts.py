@@ -5,8 +5,7 @@ failure wins: 'parse error' (not an array of objects with the EAV field types,
 sequence not an integer for materials, a number beyond float32 range), 'invalid
 timestamp' (a row's timestamp or non-null param_value_date not RFC3339), 'key too
 long' (project, filename, id or param_name over 255 characters). Null and [] bodies
-are accepted and carry no rows. The body is wrapped as ``{"rows": body}`` before
-``from_json`` so that a bad element of the array marks the whole body corrupt.
+are accepted and carry no rows.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eavlake.functions.json import holds_other_than_text, parse_single, single_value
 from eavlake.functions.numbers import ELEMENT_SCALE, MATERIAL_SCALE, beyond_float32, to_decimal
 from eavlake.functions.timestamps import is_rfc3339, key_instant, parse_rfc3339
-from eavlake.operators.messages import CORRUPT, MAX_KEY_LENGTH, fold_keys, non_string_value
+from eavlake.operators.messages import MAX_KEY_LENGTH, fold_keys, suspect_value
 
 PARSE_ERROR = "parse error"
 INVALID_TIMESTAMP = "invalid timestamp"
@@ -41,18 +41,15 @@ def _row_schema(route: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def _body_schema(route: str) -> T.StructType:
-    return T.StructType([T.StructField("rows", T.ArrayType(_row_schema(route))),
-                         T.StructField(CORRUPT, T.StringType())])
-
-
 def _judge(body: Column, route: str) -> tuple[Column, Column]:
-    names = [f.name for f in _row_schema(route).fields] + ["rows"]
-    wrapped = F.concat(F.lit('{"rows":'), fold_keys(body, names), F.lit("}"))
-    parsed = F.from_json(wrapped, _body_schema(route), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    rows = parsed["rows"]
-    string_fields = [f.name for f in _row_schema(route).fields if isinstance(f.dataType, T.StringType)]
-    bad_shape = (parsed.isNull() | parsed[CORRUPT].isNotNull() | non_string_value(body, string_fields)
+    schema = _row_schema(route)
+    folded = fold_keys(body, schema.names)
+    parsed = parse_single(folded, f"array<{schema.simpleString()}>")
+    rows = single_value(body, parsed)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    items = F.try_variant_get(F.try_parse_json(folded), "$", "array<variant>")
+    wrong_text = F.when(suspect_value(body, texts), F.exists(items, lambda it: holds_other_than_text(it, texts)))
+    bad_shape = ((rows.isNull() & ~body.rlike(r"^\s*null\s*$")) | F.coalesce(wrong_text, F.lit(False))
                  | F.coalesce(F.exists(rows, lambda r: r.isNull() | beyond_float32(r["param_value_number"])),
                               F.lit(False)))
     bad_ts = F.coalesce(F.exists(rows, lambda r: ~is_rfc3339(r["timestamp"]) | (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,11 +17,11 @@ from eavlake.operators.blobs import blob_catalogue as _blob_catalogue, request_r
 from eavlake.operators.posts import (ELEMENTS, MATERIALS, judge_posts, post_order, post_rejects, post_rows,
                                      post_validation)
 from eavlake.operators.resolve import latest_by_key
-from eavlake.operators.upsert import EavTable, order_struct, write_once
+from eavlake.operators.upsert import EavTable, order_struct
 from eavlake.plans import topics
 from eavlake.plans.bags import property_bags_to_eav
 from eavlake.plans.topics import LAYER_KEY, VERSION_KEY
-from eavlake.session import new_workspace
+from eavlake.session import materialize, new_workspace
 from eavlake.sources import tables
 
 ELEMENT_SCHEMA = T.StructType([
@@ -56,10 +59,10 @@ def _posts_upsert(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     # Bodies are parsed and judged once; the quarantine and the upsert both read the result.
     judged = judge_posts(posts, route).persist()
     try:
-        table.quarantine(post_rejects(judged, route, judged=True), "posts", 0)
+        table.quarantine(post_rejects(judged, route, judged=True))
         rows = post_rows(judged, route, judged=True).withColumn(
             "_order", order_struct("received_at", "post_id", "row_pos", F.lit(0)))
-        table.upsert(rows, "posts", 0)
+        table.upsert(rows)
     finally:
         judged.unpersist()
     return table.current()
@@ -83,13 +86,40 @@ def posts_current(posts: DataFrame, route: str) -> DataFrame:
 
 # ---------------------------------------------------------------- blobs and update log
 
+def append_to_update_log(requests: DataFrame, root: str) -> None:
+    """Append accepted registrations to the update log below ``root`` and the others to its quarantine.
+
+    Requests that the log or the quarantine already holds are left out, so running an append again adds
+    nothing. A row's update_id is its request id: new rows never change those of earlier runs.
+    """
+    for rows, name in ((update_log_rows(requests), "log"), (request_rejects(requests), "rejects")):
+        folder, key = os.path.join(root, name), "request_id"
+        # An empty append makes the folder, so that the first run is like any other.
+        rows.where("false").write.mode("append").parquet(folder)
+        held = requests.sparkSession.read.schema(rows.schema).parquet(folder).select(key)
+        rows.join(held, key, "left_anti").select(*rows.columns).write.mode("append").parquet(folder)
+
+
 def blob_registration_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one update-log row per accepted registration; quarantine the rest."""
-    requests = tables.upload_requests(spark, data_dir)
     root = new_workspace(spark, "update_log")
-    write_once(update_log_rows(requests), f"{root}/log/batch=0")
-    write_once(request_rejects(requests), f"{root}/rejects/batch=0")
-    return spark.read.parquet(f"{root}/log").drop("batch")
+    append_to_update_log(tables.upload_requests(spark, data_dir), root)
+    return spark.read.parquet(os.path.join(root, "log"))
+
+
+def update_log_append(spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """An update log filled by one run and carried on by the next, which appends what was received from ``since`` on.
+
+    ``appended`` marks the rows of the second run.
+    """
+    requests, root = tables.upload_requests(spark, data_dir), new_workspace(spark, "update_log")
+    later = F.col("received_at") >= F.lit(since)
+    append_to_update_log(requests.where(~later), root)
+    before = materialize(spark.read.parquet(os.path.join(root, "log")).select("request_id"), "update_log")
+    append_to_update_log(requests.where(later), root)
+    log = spark.read.parquet(os.path.join(root, "log"))
+    return log.join(before.withColumn("_before", F.lit(True)), "request_id", "left").select(
+        *log.columns, F.col("_before").isNull().alias("appended"))
 
 
 def blob_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,7 +188,7 @@ def value_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     per_param = []
     for p in LAYER_VALUES:
         prev = F.lag(p).over(w)
-        changed = prev.isNotNull() & ~F.col(p).eqNullSafe(prev)
+        changed = ~F.col(p).eqNullSafe(prev) & (F.row_number().over(w) > 1)
         per_param.append((p, prev.alias(f"_prev_{p}"), changed.alias(f"_chg_{p}")))
     flagged = layers.select(*LAYER_KEY, "kafka_ts", "topic_partition", "msg_offset", "item_pos", *LAYER_VALUES,
                             *[x[1] for x in per_param], *[x[2] for x in per_param])

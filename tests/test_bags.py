@@ -42,3 +42,12 @@ def test_bag_rejects_first_reason(spark):
     got = {r.express_id: r.reason for r in bag_rejects(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: "missing global id", 2: "missing properties", 3: "missing properties",
                    4: "invalid timestamp", 6: "missing global id", 7: "missing properties"}
+
+
+def test_line_breaks_and_text_after_the_object(spark):
+    rows = [(1, "p", "f", TS, 1, "a", '{"Obj":{"b": [1,\n 2]},\n"n":1}\n'), (1, "p", "f", TS, 2, "b", '{"a":1} x'),
+            (1, "p", "f", TS, 3, "c", '{"a":1},{"b":1}'), (1, "p", "f", TS, 4, "d", '{"a":[1]}],"x":[{}')]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = {(r.id, r.param_name): r.param_value_string for r in bags_to_eav(frame).collect()}
+    assert got == {("a", "Obj"): '{"b":[1,2]}', ("a", "n"): None}
+    assert {r.express_id: r.reason for r in bag_rejects(frame).collect()} == dict.fromkeys((2, 3, 4), "missing properties")

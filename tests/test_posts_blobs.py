@@ -30,12 +30,14 @@ def test_post_verdicts(spark):
         (1, T0, ELEMENTS, f"[{ROW},{ROW}]"), (2, T0, ELEMENTS, "[]"), (3, T0, ELEMENTS, "null"),
         (4, T0, ELEMENTS, f"[{ROW}"), (5, T0, ELEMENTS, f"[{bad_ts}]"), (6, T0, ELEMENTS, f"[{long_id}]"),
         (7, T0, ELEMENTS, f"[{num_as_text}]"), (8, T0, MATERIALS, f"[{MROW.replace('1,', '0.5,')}]"),
-        (9, T0, MATERIALS, f"[{MROW}]"), (10, T0, ELEMENTS, '[{"ID":"a","Project":5}]')])
+        (9, T0, MATERIALS, f"[{MROW}]"), (10, T0, ELEMENTS, '[{"ID":"a","Project":5}]'),
+        (11, T0, ELEMENTS, f'[{ROW}], "x":1'), (12, T0, ELEMENTS, f"[{ROW}] [{ROW}]"), (13, T0, ELEMENTS, ROW),
+        (14, T0, ELEMENTS, f'[{ROW[:-1]},"meta":{{"id":5}}}}]'), (15, T0, ELEMENTS, f'[{ROW}]],"x":[[1]'), (16, T0, ELEMENTS, f"[{ROW},5]")])
     got = {r.post_id: (r.n_rows, r.dup_keys, r.reason) for r in post_validation(posts).collect()}
     assert got == {1: (2, 1, None), 2: (0, 0, None), 3: (0, 0, None), 4: (None, None, "parse error"),
                    5: (1, None, "invalid timestamp"), 6: (1, None, "key too long"),
                    7: (None, None, "parse error"), 8: (None, None, "parse error"), 9: (1, 0, None),
-                   10: (None, None, "parse error")}
+                   14: (1, 0, None), **{i: (None, None, "parse error") for i in (10, 11, 12, 13, 15, 16)}}
 
 
 def test_posted_rows_resolve_by_arrival(spark):
