@@ -54,8 +54,3 @@ def js_number_text(x: Column | str) -> Column:
     plain = F.when(own.rlike(r"\dE"), moved).otherwise(own)
     text = F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0*$", "")).otherwise(plain)
     return F.when(x.isNotNull(), F.when(text == "-0", F.lit("0")).otherwise(text))
-
-
-def int_or_zero(text: Column | str) -> Column:
-    """Integer value of a text, 0 when it is missing or not an integer."""
-    return F.coalesce(_col(text).try_cast("int"), F.lit(0))

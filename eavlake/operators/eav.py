@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eavlake.functions.numbers import ELEMENT_SCALE, MATERIAL_SCALE, to_decimal
 from eavlake.operators.messages import LCA_NUMBER_FIELDS
@@ -53,6 +54,32 @@ def unpivot(df: DataFrame, keep: list[str], params: list[Param], scale: int) ->
     return df.select(*keep, F.inline(rows))
 
 
+def table_params(df: DataFrame, key: list[str]) -> list[Param]:
+    """A parameter for every column outside the key, named like the column and typed by the table's own schema."""
+    kinds = {T.StringType: STRING, T.BooleanType: BOOLEAN, T.DateType: DATE, T.TimestampType: DATE, T.TimestampNTZType: DATE}
+    params = []
+    for field in df.schema.fields:
+        kind = NUMBER if isinstance(field.dataType, T.NumericType) else kinds.get(type(field.dataType))
+        if kind is None and field.name not in key:
+            raise ValueError(f"column {field.name} of type {field.dataType.simpleString()} has no place in a typed row")
+        if field.name not in key:
+            params.append(Param(field.name, kind, "`" + field.name.replace("`", "``") + "`"))
+    return params
+
+
+def unpivot_table(df: DataFrame, key: list[str], scale: int = ELEMENT_SCALE) -> DataFrame:
+    """Any wide table as typed EAV rows, one per cell that is not null.
+
+    Columns are taken as they come: one added to the table later gives rows without a change here.
+    Numbers too large for the table's number column are refused with an error.
+    """
+    params = table_params(df, key)
+    if not params:
+        raise ValueError("the table has no column besides its key")
+    cells = F.filter(F.array(*[F.when(F.col(p.column).isNotNull(), _typed(p, scale)) for p in params]), lambda cell: cell.isNotNull())
+    return df.select(*key, F.inline(cells))
+
+
 LCA_WIDE_PARAMS = [Param("mat_kbob", STRING, "mat_kbob")] + [Param(n, NUMBER, n) for n in LCA_NUMBER_FIELDS]
 COST_WIDE_PARAMS = [Param("cost", NUMBER, "cost"), Param("cost_unit", NUMBER, "cost_unit")]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eavlake.operators import eav
 from eavlake.operators.bags import bag_entries, bag_order, bag_rejects as _bag_rejects, include_names
+from eavlake.operators.joins import join_few
 from eavlake.operators.resolve import latest_by_key
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, VERSION_KEY, latest_version_rows
 from eavlake.sources import tables
@@ -55,7 +56,7 @@ def element_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("versions"))
     latest = rows.groupBy("project", "filename").agg(F.max("timestamp").alias("_latest"))
-    return per_id.join(latest, ["project", "filename"]).select(
+    return join_few(per_id, latest, ["project", "filename"], "id").select(
         "project", "filename", "id", "first_ts", "last_ts", "versions",
         (F.col("last_ts") == F.col("_latest")).alias("in_latest"))
 
@@ -90,7 +91,7 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.lag("timestamp").over(w).alias("prev_ts"))
     cur = states.select("project", "filename", "timestamp", "id", F.col("_sig").alias("_cur"),
                         F.lit(None).cast("string").alias("_prev"))
-    shifted = (states.join(versions.where(F.col("_next").isNotNull()), VERSION_KEY)
+    shifted = (join_few(states, versions.where(F.col("_next").isNotNull()), VERSION_KEY, "id")
                .select("project", "filename", F.col("_next").alias("timestamp"), "id",
                        F.lit(None).cast("string").alias("_cur"), F.col("_sig").alias("_prev")))
     per_id = cur.unionByName(shifted).groupBy(*ELEMENT_VERSION_KEY).agg(

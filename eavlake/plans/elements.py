@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eavlake.functions.timestamps import key_instant
 
+from eavlake.operators import eav
 from eavlake.operators.bags import bag_entries, include_names
 from eavlake.operators.sheet import ELEMENT_WIDE_COLUMNS, element_sheet
 from eavlake.plans import topics
@@ -32,6 +33,11 @@ def elements_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.where(F.col("_in_include") | F.col("_in_cost")).select(*ELEMENT_WIDE_COLUMNS)
 
 
+def wide_table_to_eav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide element report loaded back as typed EAV rows, by the types of its own columns."""
+    return eav.unpivot_table(elements_wide(spark, data_dir), ELEMENT_VERSION_KEY)
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element counts per category and level of each model version (elements from the model reader)."""
     sheet = _sheet(spark, data_dir, all_bag_rows=True)

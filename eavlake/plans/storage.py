@@ -13,7 +13,10 @@ from eavlake.functions.text import folder_name, last_path_segment, swap_ifc_exte
 from eavlake.functions.timestamps import format_rfc3339_micros, is_rfc3339, key_instant
 from eavlake.operators import eav
 from eavlake.operators.bags import bag_entries
-from eavlake.operators.blobs import blob_catalogue as _blob_catalogue, request_rejects, update_log_rows
+from eavlake.operators.blob_store import BlobStore
+from eavlake.operators.blobs import (accepted_requests, blob_catalogue as _blob_catalogue, container_or_default, metadata_headers,
+                                     request_rejects, update_log_rows)
+from eavlake.operators.joins import join_few
 from eavlake.operators.posts import (ELEMENTS, MATERIALS, judge_posts, post_order, post_rejects, post_rows,
                                      post_validation)
 from eavlake.operators.resolve import latest_by_key
@@ -132,6 +135,19 @@ def blob_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _blob_catalogue(tables.upload_requests(spark, data_dir))
 
 
+def blob_fetch(requests: DataFrame) -> DataFrame:
+    """Store the blobs of accepted registrations, then fetch every blob that any request names.
+
+    ``requests``: registration requests with the ``content`` that came with each.
+    """
+    spark = requests.sparkSession
+    store = BlobStore(spark, new_workspace(spark, "blob_store"))
+    named = requests.withColumn("container", container_or_default()).withColumn("blob_id", F.col("file_id"))
+    store.put(accepted_requests(named).withColumnRenamed("received_at", "stored_at").withColumn(
+        "headers", metadata_headers(F.col("project_name"), F.col("file_name"), F.col("timestamp"))))
+    return store.fetch(named)
+
+
 def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest registered model version per project and file with its blob id."""
     log = update_log_rows(tables.upload_requests(spark, data_dir))
@@ -154,15 +170,13 @@ def updates_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def eav_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current material rows with the blob registered for the same model version.
 
-    The log is first reduced to one row per version (latest request), a small table
-    that AQE broadcasts when it is small; the material side is never shuffled on the
-    coarse version key.
+    The log is first reduced to one row per version, that of the latest request.
     """
     log = update_log_rows(tables.upload_requests(spark, data_dir))
     per_version = latest_by_key(log, VERSION_KEY, F.col("request_id"),
                                 ["model_blob_id", "model_blob_storage_container"])
     mats = topics.materials_last_wins(spark, data_dir)
-    return mats.join(per_version, VERSION_KEY, "inner")
+    return join_few(mats, per_version, VERSION_KEY, "id")
 
 
 # ---------------------------------------------------------------- upload notices
@@ -303,7 +317,8 @@ def json_debug_export(spark: SparkSession, data_dir: str, debug: bool = True) ->
                       format_rfc3339_micros("timestamp").alias("timestamp"),
                       format_rfc3339_micros("param_value_date").alias("param_value_date"),
                       folder_name("project").alias("_project"), folder_name("filename").alias("_filename"))
-    out.write.option("ignoreNullFields", "true").partitionBy("_project", "_filename").json(root)
+    few = out.repartition("_project", "_filename", F.pmod(F.xxhash64("id"), F.lit(8)))
+    few.write.option("ignoreNullFields", "true").partitionBy("_project", "_filename").json(root)
     return rows
 
 

@@ -57,9 +57,9 @@ def rejected_records(records: DataFrame, kind: MessageKind, parsed: bool = False
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine table of rejected LCA and cost records; valid records never appear."""
-    return rejected_records(tables.lca_messages(spark, data_dir), LCA).unionByName(
-        rejected_records(tables.cost_messages(spark, data_dir), COST))
+    """Quarantine table of rejected LCA and cost records, written and read back; valid records never appear."""
+    return materialize(rejected_records(tables.lca_messages(spark, data_dir), LCA).unionByName(
+        rejected_records(tables.cost_messages(spark, data_dir), COST)), "message_rejects")
 
 
 # ---------------------------------------------------------------- items and EAV rows
@@ -226,6 +226,17 @@ def number_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
         to_decimal(sent, MATERIAL_SCALE).alias("dec6"), to_decimal(sent, ELEMENT_SCALE).alias("dec2"))
 
 
+def oversized_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid numbers too large for their table's column, which are stored as null there."""
+    parts = []
+    for kind, scale in ((LCA, MATERIAL_SCALE), (COST, ELEMENT_SCALE)):
+        items = valid_items(_records(spark, data_dir, kind), kind)
+        numbers = F.array(*[F.struct(F.lit(n).alias("param_name"), F.col("item")[n].alias("sent")) for n in kind.number_fields])
+        rows = items.select(F.lit(kind.source).alias("source"), *[c for c in items.columns if c != "item"], F.col("item.id").alias("id"), F.inline(numbers))
+        parts.append(rows.where(F.col("sent").isNotNull() & to_decimal("sent", scale).isNull()))
+    return parts[0].unionByName(parts[1]).dropDuplicates(["source", "topic_partition", "msg_offset", "item_pos", "param_name"])
+
+
 def _both_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (lca_envelopes(spark, data_dir).withColumn("source", F.lit("lca"))
             .unionByName(cost_envelopes(spark, data_dir).withColumn("source", F.lit("cost"))))

@@ -1,4 +1,4 @@
-"""Readers of stored files: STEP model text and converted-geometry blobs.
+"""Reader of stored STEP model files.
 
 ``step_lines`` gives raw ``.ifc`` files the shape of the ``ifc_lines`` table
 (object_id, line_no, line). Spark's text reader splits large files across tasks
@@ -32,16 +32,3 @@ def step_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = pos.groupBy("object_id").agg(F.min("_pos").alias("_start"))
     return pos.join(starts, "object_id").select(
         "object_id", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "line")
-
-
-def blob_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stored blobs under ``path`` as (blob_path, blob_name, length, content)."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("blob_path"), F.regexp_extract("path", r"[^/]*$", 0).alias("blob_name"),
-        "length", "content")
-
-
-def fetch_blobs(blobs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Blob bytes with the metadata headers of the catalogue; blobs without metadata keep null headers."""
-    return blobs.join(catalogue.withColumn("blob_name", F.regexp_extract("blob_id", r"[^/]*$", 0)),
-                      "blob_name", "left")
