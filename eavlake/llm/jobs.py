@@ -116,9 +116,12 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and checksums of every document's ids and of the text that they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = pieces.encode(docs, F.col("text"), ["doc_id"], "ids", model)
+    digests = encoded.select("*", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    decoded = pieces.decode(digests, F.col("ids"), ["doc_id", "n_tokens", "ids_sha256"], "decoded", model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ SENTENCES = {
     "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public "
     "domain worldwide": "cc0-waiver",
     "all rights reserved": "reserved",
+    "this is free and unencumbered software released into the public domain": "unlicense-terms",
+    "distributed under the boost software license version 1 0": "boost1-named",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it "
+    "freely subject to the following restrictions": "zlib-grant",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 which is available at": "epl2-terms",
+    "this font software is licensed under the sil open font license version 1 1": "ofl11-named",
 }
 SENTENCES |= {
     f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} general public license as published by "
@@ -55,8 +63,13 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc4-named"]), ("CC-BY-SA-4.0", ["cc-by-sa4-named"]), ("CC-BY-4.0", ["cc-by4-named"]),
     ("LGPL-3.0-or-later", ["lgpl3-later"]), ("LGPL-2.1-or-later", ["lgpl21-later"]), ("LGPL-2.0-or-later", ["lgpl2-later"]),
     ("AGPL-3.0-or-later", ["agpl3-later"]), ("MPL-2.0", ["mpl2-terms"]), ("CC0-1.0", ["cc0-waiver"]), ("CC0-1.0", ["cc0-named"]),
+    ("Unlicense", ["unlicense-terms"]), ("BSL-1.0", ["boost1-named"]), ("Zlib", ["zlib-grant"]), ("EPL-2.0", ["epl2-terms"]), ("OFL-1.1", ["ofl11-named"]),
     ("proprietary", ["reserved"]),
 ]
+# Source files also name a licence by its identifier alone.
+IDENTIFIERS = sorted({name for name, _ in RULES} - {"proprietary"})
+SENTENCES |= {"spdx license identifier " + re.sub("[^a-z0-9]+", " ", name.lower()): f"spdx-{name}" for name in IDENTIFIERS}
+RULES += [(name, [f"spdx-{name}"]) for name in IDENTIFIERS]
 
 
 def sentence_ids(text: Column) -> Column:
@@ -78,16 +91,17 @@ def sentence_ids(text: Column) -> Column:
 def licenses(ids: Column) -> Column:
     """Licences that a sequence of sentence identifiers shows, by ``RULES``; ``unknown`` if sentences are left over.
 
+    The sentences of a rule may lie apart; those between them are read by the rules that follow.
     Many notices of open licences also say that all rights are reserved, so ``proprietary`` counts only without another licence.
     """
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" .*?".join(f"<{s}>" for s in parts).replace(" ", "")).alias("pattern"))
-                      for name, parts in RULES])
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("(.*?)".join(f"<{s}>" for s in parts)).alias("pattern"),
+                               F.lit("".join(f"${i}" for i in range(1, len(parts)))).alias("between")) for name, parts in RULES])
     joined = F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "")
     start = F.struct(joined.alias("rest"), F.array().cast("array<string>").alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
         hit = F.rlike(state["rest"], rule["pattern"])
-        return F.when(hit, F.struct(F.regexp_replace(state["rest"], rule["pattern"], F.lit("")).alias("rest"),
+        return F.when(hit, F.struct(F.regexp_replace(state["rest"], rule["pattern"], rule["between"]).alias("rest"),
                                     F.array_union(state["found"], F.array(rule["name"])).alias("found"))).otherwise(state)
 
     def finish(state: Column) -> Column:

@@ -48,8 +48,8 @@ def mix(docs: DataFrame, doc_id: str, source: str, text: str, targets: DataFrame
     The mean of the draw is the rate of the document's source (see ``source_rates``), so a source's
     share meets its target on average, also below and above one copy per document. The draw inverts
     the distribution at a hash of the seed, id and text: a rerun, or a task run again, gives the same
-    copies, and repeated rows share a draw. Adds the column ``copy``, from 1; an empty table gives an
-    empty one.
+    copies, and repeated rows share a draw. Adds the column ``copy``, from 1, in place of an input column
+    of that name; an empty table gives an empty one.
     """
     rates = source_rates(docs, source, text, targets, exponent)
     levels = materialize(rates.select(F.col("source").alias("_source"), poisson_levels(F.col("rate")).alias("_levels")), "mixing")
@@ -57,7 +57,7 @@ def mix(docs: DataFrame, doc_id: str, source: str, text: str, targets: DataFrame
     draw = F.shiftrightunsigned(key, 11) / F.lit(2.0 ** 53)
     drawn = docs.withColumn("_draw", draw).join(levels, F.col(source).eqNullSafe(F.col("_source")))
     count = F.size(F.filter("_levels", lambda level: level <= F.col("_draw")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
     copies = drawn.withColumn("_count", count).where("_count > 0").select(*columns, "_draw", F.explode(F.sequence(F.lit(1), "_count")).alias("copy"))
     place = F.xxhash64(F.lit(seed), "_draw", "copy")
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place", "_draw")

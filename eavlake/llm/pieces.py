@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 TEXTS = 256  # texts whose new words are segmented in one call
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 MARKED_WORD = re.compile(" +[^ ]*")
 
 
@@ -68,29 +68,50 @@ def encoder(path: str) -> PieceModel | WordTable:
     return WordTable(model) if model.by_word else model
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """Ids of whole texts as the SentencePiece library gives them, without begin or end ids.
+def encode(rows: DataFrame, text: Column, keep: list[str], name: str, model_file: str) -> DataFrame:
+    """Columns ``keep`` and, as ``name``, the ids of whole texts as the SentencePiece library gives them, without begin or end ids.
 
     Each task keeps a table of the marked words that it has met, segments a new word once and joins
     the ids back by position. Null and empty texts have no ids. ``model_file`` is a path on every
     executor.
     """
-    def batches(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = encoder(model_file)
-        for texts in parts:
-            ids = [i for at in range(0, len(texts), TEXTS) for i in table.encode([t or "" for t in texts.iloc[at:at + TEXTS]])]
-            yield pd.Series(ids, dtype="object")
+        for part in texts:
+            ids = table.encode([t or "" for t in part.to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
-    return F.pandas_udf(batches, "array<int>")(text)
+    return _with_column(rows, text, keep, name, ArrayType(IntegerType()), run)
 
 
-def decode(ids: Column, model_file: str) -> Column:
-    """Texts of arrays of ids, as the SentencePiece library decodes them. Null arrays give an empty text."""
-    def batches(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def decode(rows: DataFrame, ids: Column, keep: list[str], name: str, model_file: str) -> DataFrame:
+    """Columns ``keep`` and, as ``name``, the texts of arrays of ids as the library decodes them. Null gives an empty text."""
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file).model
-        for rows in parts:
-            texts = [t for at in range(0, len(rows), TEXTS)
-                     for t in model.decode([[] if r is None else r.tolist() for r in rows.iloc[at:at + TEXTS]], num_threads=1)]
-            yield pd.Series(texts, dtype="object")
+        for part in arrays:
+            yield pa.array(model.decode([i or [] for i in part.to_pylist()], num_threads=1), pa.string())
 
-    return F.pandas_udf(batches, "string")(ids)
+    return _with_column(rows, ids, keep, name, StringType(), run)
+
+
+def _with_column(rows: DataFrame, source: Column, keep: list[str], name: str, kind: DataType,
+                 run: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> DataFrame:
+    """Kept columns and one computed in Python, ``TEXTS`` rows at a time."""
+    if name in keep:
+        raise ValueError(f"column {name} is there already; choose another name")
+    schema = StructType([*rows.select(*keep).schema.fields, StructField(name, kind)])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = []
+
+        def sources() -> Iterator[pa.Array]:
+            for part in parts:
+                for at in range(0, len(part), TEXTS):
+                    current[:] = [part.slice(at, TEXTS)]
+                    yield current[0][name]
+
+        for column in run(sources()):
+            yield pa.RecordBatch.from_arrays([*current[0].columns[:-1], column], names=schema.names)
+
+    return rows.select(*keep, source.alias(name)).mapInArrow(batches, schema)

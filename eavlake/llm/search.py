@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from eavlake.session import materialize
 
-RESOLUTIONS = (1, 4, 16)  # segments per vector, coarse to fine
+RESOLUTIONS = (4, 16, 32)  # segments per vector, coarse to fine
 ROWS = 1024
+FIRST_ROWS = 4096  # candidates compared first, for scores to prune by
 EXACT_FLOAT = 2.0 ** 52
 
 
@@ -32,34 +33,32 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 class TopK:
     """The k best candidates of each query so far, by score and then by smaller id."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, reached: np.ndarray | None = None):
+        """``reached``: for each query, a score that k candidates are known to reach."""
         self.ids, self.vectors, self.k = ids, vectors, k
         self.statistics = {s: segment_statistics(vectors.astype(float), s) for s in RESOLUTIONS}
         self.scores = np.full((len(ids), k), -np.iinfo(np.int64).max)  # can be negated
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.reached = self.scores[:, -1].copy() if reached is None else reached
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare candidates with all queries; pairs that no bound rules out get exact scores."""
-        floats = vectors.astype(float)
-        least = self.scores[:, -1].astype(float)
-        alive = np.arange(len(self.ids)), np.arange(len(ids))
+        """Compare candidates with all queries; only pairs that no bound rules out get exact scores."""
+        floats, needed = vectors.astype(float), np.maximum(self.reached, self.scores[:, -1])
+        open_ = self.ids[:, None] != ids
         for segments in RESOLUTIONS:
-            bound = self.statistics[segments][alive[0]] @ segment_statistics(floats[alive[1]], segments).T
-            open_pairs = bound + np.abs(bound) * 1e-9 + 1 >= least[alive[0], None]
-            rows, columns = open_pairs.any(1), open_pairs.any(0)
-            alive = alive[0][rows], alive[1][columns]
-            if not len(alive[0]):
+            bound = self.statistics[segments] @ segment_statistics(floats, segments).T
+            open_ &= bound + np.abs(bound) * 1e-9 + 1 >= needed.astype(float)[:, None]
+            if not open_.any():
                 return
-        queries, others = self.vectors[alive[0]], vectors[alive[1]]
-        if float(np.abs(queries).max()) * float(np.abs(others).max()) * vectors.shape[1] < EXACT_FLOAT:
-            score = (queries.astype(float) @ others.T.astype(float)).astype(np.int64)
-        else:
-            score = queries @ others.T
-        for place, row in enumerate(alive[0]):
-            keep = np.flatnonzero((score[place] >= self.scores[row, -1]) & (ids[alive[1]] != self.ids[row]))
-            if len(keep):
-                scores = np.concatenate([self.scores[row], score[place, keep]])
-                names = np.concatenate([self.found[row], ids[alive[1]][keep]])
+        own = self.vectors
+        if float(np.abs(own).max()) * float(np.abs(vectors).max()) * vectors.shape[1] < EXACT_FLOAT:
+            own, vectors = own.astype(float), floats
+        for row in np.flatnonzero(open_.any(1)):
+            others = np.flatnonzero(open_[row])
+            score = (vectors[others] @ own[row]).astype(np.int64)
+            keep = score >= needed[row]
+            if keep.any():
+                scores, names = np.concatenate([self.scores[row], score[keep]]), np.concatenate([self.found[row], ids[others[keep]]])
                 best = np.lexsort((names, -scores))[:self.k]
                 self.scores[row], self.found[row] = scores[best], names[best]
 
@@ -73,7 +72,8 @@ def exact_top_k(vectors: DataFrame, vec_id: str, components: Column, is_query: C
 
     Queries are taken in blocks of ``block`` rows, which bounds what is sent to every task; each block
     is one pass over the candidates. A task keeps k candidates per query, and the results of all tasks
-    are ranked per query.
+    are ranked per query. Before each pass, ``FIRST_ROWS`` candidates show which score k rows reach at
+    least, so that the bounds can rule out pairs from the start.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), components.alias("v"), is_query.alias("q"))
@@ -82,14 +82,18 @@ def exact_top_k(vectors: DataFrame, vec_id: str, components: Column, is_query: C
     ends = materialize(ends, "search")
     place = F.row_number().over(Window.partitionBy("task").orderBy("vec_id"))
     cuts = sorted(r.vec_id for r in ends.select("vec_id", "task", place.alias("n")).where(F.col("n") % block == 1).collect())
-    found = None
+    found, first = None, rows.select("vec_id", "v").limit(FIRST_ROWS).toArrow().combine_chunks() if cuts else None
     for start, end in zip(cuts, [*cuts[1:], None], strict=False):
         inside = F.col("q") & (F.col("vec_id") >= start) & (F.lit(True) if end is None else F.col("vec_id") < end)
         queries = rows.where(inside).select("vec_id", "v").toArrow()
-        shared = spark.sparkContext.broadcast((queries["vec_id"].to_numpy(), as_matrix(queries["v"].combine_chunks())))
+        asked = queries["vec_id"].to_numpy(), as_matrix(queries["v"].combine_chunks())
+        trial = TopK(*asked, k)
+        for part in first.to_batches(ROWS):
+            trial.offer(part["vec_id"].to_numpy(), as_matrix(part["v"]))
+        shared = spark.sparkContext.broadcast((*asked, k, trial.scores[:, -1]))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            best = TopK(*shared.value, k)
+            best = TopK(*shared.value)
             for batch in batches:
                 for part in (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS)):
                     best.offer(part["vec_id"].to_numpy(), as_matrix(part["v"]))

@@ -90,7 +90,7 @@ def is_listed(levels: list[BloomFilter], one: np.ndarray, two: np.ndarray) -> np
 
 
 def judge(pages: DataFrame, url: str, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
-    """Add host, path, rule and verdict to every row.
+    """Add host, path, rule and verdict to every row, in place of input columns of these names.
 
     ``rules`` has the columns rule (a host directly followed by the start of a path, as in
     ``example.org/en/``) and verdict. A rule fits its host and all subdomains if the path starts with
@@ -137,4 +137,4 @@ def judge(pages: DataFrame, url: str, rules: DataFrame, otherwise: str = "allow"
 
     found = first_listed(F.transform("_keys", one), F.transform("_keys", two))
     return judged.withColumn("_found", found).select(
-        *[f"`{c}`" for c in pages.columns], "host", "path", F.get("_keys", F.col("_found.at")).alias("rule"), "_found.verdict")
+        *[f"`{c}`" for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", F.get("_keys", F.col("_found.at")).alias("rule"), "_found.verdict")

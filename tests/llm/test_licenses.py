@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from eavlake.llm.licenses import RULES, SENTENCES, licenses, sentence_ids
@@ -35,6 +37,18 @@ copyright notice and this permission notice appear in all copies.
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.
 """),
+    ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0.\n//    (See accompanying file LICENSE_1_0.txt)"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""),
+    ("EPL-2.0", """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0
+ * which is available at
+ * https://www.eclipse.org/legal/epl-2.0/
+"""),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
     ("Apache-2.0", """   Licensed under the Apache License, Version 2.0 (the "License");
    you may not use this file except in compliance with the License.
 """),
@@ -112,3 +126,22 @@ def test_rules_in_order(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id int, text string")
     got = dict(docs.withColumn("s", sentence_ids(F.col("text"))).select("doc_id", licenses(F.col("s"))).collect())
     assert got == {i: want for i, (_, want) in texts.items()}
+
+
+def test_mixed_notices_give_the_licences_that_went_in(spark):
+    rng = random.Random(6)
+    more = [("EPL-2.0", "// SPDX-License-Identifier: EPL-2.0"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0")]
+    notices = [n for n in NOTICES if n[0] != "proprietary"] + more
+    mixes = [[("BSD-2-Clause", BSD), more[1], next(n for n in notices if n[0] == "BSD-3-Clause")]]
+    mixes += [rng.choices(notices, k=rng.randrange(1, 6)) for _ in range(60)]
+    texts = ["\n\n".join(text for _, text in mix) for mix in mixes]
+    found = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", licenses(sentence_ids(F.col("text"))).alias("found"))
+    for row in found.collect():
+        assert set(row.found) == {name for name, _ in mixes[row.id]}, texts[row.id]
+
+
+def test_very_long_text_and_empty_table(spark):
+    text = "Nothing to see here. " * 100_000 + "\nReleased under the MIT License.\n" + "More of the same. " * 100_000
+    frame = spark.createDataFrame([(text,)], "text string")
+    assert frame.select(licenses(sentence_ids(F.col("text"))).alias("found")).first().found == ["MIT"]
+    assert frame.where("false").select(sentence_ids(F.col("text"))).count() == 0

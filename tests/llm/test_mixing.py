@@ -41,5 +41,11 @@ def test_levels_are_the_poisson_distribution(spark):
 
 def test_nulls_and_empty_table(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "a", "")], "doc_id long, source string, text string")
-    assert mix(docs, "doc_id", "source", "text", exponent=1.0).count() >= 0
+    found = [mix(docs, "doc_id", "source", "text", exponent=1.0, seed=seed).collect() for seed in range(8)]
+    assert {(r.doc_id, r.source, r.text) for rows in found for r in rows} == {(None, None, None), (1, "a", "")}
     assert mix(docs.limit(0), "doc_id", "source", "text").count() == 0
+
+
+def test_input_column_named_copy_gives_way(spark):
+    docs = spark.createDataFrame([(1, "a", "x", "old")], "doc_id long, source string, text string, copy string")
+    assert dict(mix(docs, "doc_id", "source", "text").dtypes)["copy"] == "int"

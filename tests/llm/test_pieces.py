@@ -20,7 +20,8 @@ def test_equals_the_library_on_odd_texts(spark, model_file):
     texts += ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(300)] + [" ".join(rng.choices(parts, k=40)) for _ in range(50)]
     texts += ["one very long text " * 20_000, "longword" * 5_000] + ["said twice"] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "ids long, text string").repartition(3)
-    found = docs.withColumn("pieces", pieces.encode(F.col("text"), model_file)).withColumn("back", pieces.decode(F.col("pieces"), model_file))
+    found = pieces.encode(docs, F.col("text"), docs.columns, "pieces", model_file)
+    found = pieces.decode(found, F.col("pieces"), found.columns, "back", model_file)
     model = SentencePieceProcessor(model_file=model_file)
     rows = found.collect()
     assert len(rows) == len(texts)
@@ -32,7 +33,7 @@ def test_equals_the_library_on_odd_texts(spark, model_file):
 def test_decodes_any_ids_and_null(spark, model_file):
     model = SentencePieceProcessor(model_file=model_file)
     arrays = [[], [1, 28705, 264, 2], [0, 264], [200, 131, 264], [3 + 0xE2, 3 + 0x82], [264, 264, 1]]
-    rows = spark.createDataFrame([(a,) for a in [*arrays, None]], "a array<int>").select("a", pieces.decode(F.col("a"), model_file).alias("t")).collect()
+    rows = pieces.decode(spark.createDataFrame([(a,) for a in [*arrays, None]], "a array<int>"), F.col("a"), [], "t", model_file).collect()
     assert [r.t for r in rows] == [*[model.decode(a) for a in arrays], ""]
 
 
@@ -45,6 +46,8 @@ def test_table_starts_anew_when_full(model_file, monkeypatch):
         assert len(table) <= 50 + 21
 
 
-def test_empty_table(spark, model_file):
+def test_empty_table_and_taken_name(spark, model_file):
     empty = spark.createDataFrame([], "text string")
-    assert empty.select(pieces.encode(F.col("text"), model_file).alias("ids")).collect() == []
+    assert pieces.encode(empty, F.col("text"), [], "ids", model_file).collect() == []
+    with pytest.raises(ValueError, match="another name"):
+        pieces.encode(empty, F.col("text"), ["text"], "text", model_file)

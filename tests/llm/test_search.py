@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from eavlake.llm.search import exact_top_k
+from eavlake.llm.search import TopK, exact_top_k
 
 
 def slow_top(rows, k):
@@ -26,3 +27,21 @@ def test_few_or_no_vectors_and_large_values(spark):
     got = exact_top_k(frame, "vec_id", F.col("v"), F.col("vec_id") % 10 == 0).collect()
     assert {tuple(r) for r in got} == slow_top(rows, 10)
     assert exact_top_k(frame.limit(0), "vec_id", F.col("v"), F.lit(True)).count() == 0
+
+
+def test_bounds_rule_out_most_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = np.cumsum(rng.normal(0, 90, (3000, 64)), 1).astype(int)  # neighbouring components are alike
+    search = TopK(np.arange(20), vectors[:20], 10)
+    for at in range(0, 3000, 500):
+        search.offer(np.arange(at, at + 500), vectors[at:at + 500])
+    scores, scored = [], TopK(np.arange(20), vectors[:20], 10, search.scores[:, -1])
+    monkeypatch.setattr(np, "flatnonzero", lambda x, real=np.flatnonzero: scores.append(len(real(x))) or real(x))
+    scored.offer(np.arange(3000), vectors)
+    assert sum(scores) < 0.2 * 20 * 3000 and (scored.found == search.found).all()
+
+
+def test_vectors_of_different_length_are_refused(spark):
+    frame = spark.createDataFrame([(0, [1, 2]), (1, [1])], "vec_id long, v array<long>").coalesce(1)
+    with pytest.raises(Exception, match="differ in length"):
+        exact_top_k(frame, "vec_id", F.col("v"), F.lit(True)).collect()

@@ -32,3 +32,9 @@ def test_no_rules_or_pages(spark):
     page = spark.createDataFrame([("http://a.org/x",)], "url string")
     assert judge(page, "url", none, "block").select("rule", "verdict").first() == (None, "block")
     assert judge(page.where(F.lit(False)), "url", spark.createDataFrame(RULES, none.schema)).count() == 0
+
+
+def test_input_columns_of_added_names_give_way(spark):
+    pages = spark.createDataFrame([("http://a.org/x", "old", "old")], "url string, host string, verdict string")
+    judged = judge(pages, "url", spark.createDataFrame([("org/", "block")], "rule string, verdict string"))
+    assert judged.columns == ["url", "host", "path", "rule", "verdict"] and judged.first().verdict == "block" and judged.first().host == "a.org"
