@@ -90,7 +90,9 @@ def decode(rows: DataFrame, ids: Column, keep: list[str], name: str, model_file:
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(model_file).model
         for part in arrays:
-            yield pa.array(model.decode([i or [] for i in part.to_pylist()], num_threads=1), pa.string())
+            values, ends = part.flatten().to_numpy(), np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])
+            ids = [values[start:end].tolist() for start, end in zip(ends, ends[1:], strict=False)]
+            yield pa.array(model.decode(ids, num_threads=1), pa.string())
 
     return _with_column(rows, ids, keep, name, StringType(), run)
 
