@@ -1,11 +1,7 @@
 """IFC (STEP physical file) models as relational tables, and element properties.
 
-Stored model files arrive as one row per physical line. Lines are put together in
-blocks of consecutive lines, and blocks are cut into statements at each ';' outside
-strings. Whether a block starts inside a string follows from the quotes of the blocks
-before it, so blocks are cut independently and no file is ever gathered into one
-task; only statements that cross the edge of a block are put together afterwards.
-Every later step is a join on (object_id, express_id).
+Files are cut into statements first (``operators.step``); every later step is a join
+on (object_id, express_id).
 
 Property resolution follows the model reader: every registered element starts
 with its category and storey level, type-object property sets override those,
@@ -15,23 +11,19 @@ that is '', 0 or false removes the name instead of falling back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavlake.functions.columns import with_computed
 from eavlake.functions.numbers import js_number_text
-from eavlake.session import materialize
+from eavlake.operators.step import statements
 
 # STEP string literal: quotes doubled inside.
 STR = r"'(?:[^']++|'')*+'"
-# A statement with its ';', or what is left of a text. A string may be open at the end of the text.
-STATEMENT = r"(?:[^';]++|'[^']*+(?:'|\z))*+;?"
-# An instance, possibly after comments.
-INSTANCE = r"(?s)^(?:\s|/\*.*?\*/)*+#(\d+)\s*=\s*(\w+)\s*\((.*)\)\s*;$"
+INSTANCE = r"(?s)^\s*+#(\d+)\s*=\s*(\w+)\s*\((.*)\)\s*;$"
 # Decoding tokens of a string body: \X2\<UTF-16 hex>\X0\, \X\<Latin-1 byte>, '' and plain runs.
 STRING_TOKENS = r"\\X2\\(?:[0-9A-Fa-f]{4})*+\\X0\\|\\X\\[0-9A-Fa-f]{2}|''|[^\\']++|[\\']"
 
-LINES_PER_BLOCK = 256
 # Nesting that the pattern of an argument allows for at least; deeper texts get a deeper pattern.
 USUAL_NESTING = 8
 
@@ -73,44 +65,6 @@ PROPERTY_KINDS = {"IFCPROPERTYSINGLEVALUE": "single", "IFCPROPERTYENUMERATEDVALU
 
 # ---------------------------------------------------------------- scanning
 
-def _cut(text: Column) -> Column:
-    """Statements of a text, then its unfinished rest, which ends in a line break."""
-    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(STATEMENT), 0)
-    return F.slice(found, 1, F.size(found) - 1)  # the last match is the empty one at the end
-
-
-def statements(lines: DataFrame) -> DataFrame:
-    """Statements of every file in order: object_id, no, text (with its ';').
-
-    ``lines``: object_id, line_no, line; a line landed twice counts once. Lines are
-    joined without separators. A comment must hold no apostrophe or semicolon.
-    """
-    texts = (lines.where(F.col("object_id").isNotNull())
-             .groupBy("object_id", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"))
-             .agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("_lines"))
-             .select("object_id", "block", F.translate(F.array_join("_lines.line", ""), "\r\n", "").alias("text")))
-    # What a block adds to the state of its file, for both states it may start in.
-    ends = lambda text: F.size(_cut(text)) - 1
-    sums = texts.select("object_id", "block",
-                        (F.length("text") - F.length(F.translate("text", "'", ""))).alias("_quotes"),
-                        ends(F.col("text")).alias("_outside"), ends(F.concat(F.lit("'"), "text")).alias("_inside"))
-    before = Window.partitionBy("object_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sums.withColumn("in_string", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 1)
-              .withColumn("_ends", F.when(F.col("in_string"), F.col("_inside")).otherwise(F.col("_outside")))
-              .select("object_id", "block", "in_string", F.coalesce(F.sum("_ends").over(before), F.lit(0)).alias("first")))
-    opened = F.concat(F.when(F.col("in_string"), F.lit("'")).otherwise(F.lit("")), "text")
-    cut = texts.join(starts, ["object_id", "block"]).select(
-        "object_id", "block", "first", "in_string", F.posexplode(_cut(opened)).alias("_at", "_piece"))
-    piece = F.when(F.col("in_string") & (F.col("_at") == 0), F.expr("substring(_piece, 2)")).otherwise(F.col("_piece"))
-    pieces = materialize(cut.select(
-        "object_id", "block", (F.col("first") + F.col("_at")).alias("no"), F.translate(piece, "\n", "").alias("text"),
-        ((F.col("_at") == 0) | F.col("_piece").endswith("\n")).alias("at_edge")), "ifc_statements")
-    crossing = (pieces.where("at_edge").groupBy("object_id", "no")
-                .agg(F.array_sort(F.collect_list(F.struct("block", "text"))).alias("_parts"))
-                .select("object_id", "no", F.array_join("_parts.text", "").alias("text")))
-    return pieces.where("NOT at_edge").select("object_id", "no", "text").unionByName(crossing)
-
-
 def ifc_entities(lines: DataFrame) -> DataFrame:
     """One row per entity instance of the DATA section: express_id, entity, top-level args."""
     found = statements(lines)
