@@ -10,7 +10,7 @@ the median is the middle row, or the mean of the two middle rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavlake.session import materialize
@@ -39,3 +39,20 @@ def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "media
     middle = (r == F.floor((n + 1) / 2)) | (r == F.floor(n / 2) + 1)
     return ranked.where(middle).groupBy(*groups).agg(
         F.avg(F.col(value).cast("double")).alias(out), F.first("_n").alias("n"))
+
+
+def running_sums(df: DataFrame, groups: list[str], order: list[Column], value: str) -> DataFrame:
+    """Adds ``rank`` (from 1), ``running`` and ``total`` of ``value`` by the given order inside each group.
+
+    Rows are sorted over many tasks; each part of a group starts from the sums of the parts before it.
+    """
+    parts = materialize(df.orderBy(*groups, *order).withColumn("_part", F.spark_partition_id()), "running_sums")
+    sums = parts.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*groups, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows"),
+                         F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum"), F.sum("_sum").over(Window.partitionBy(*groups)).alias("total"))
+    inside = Window.partitionBy(*groups, "_part").orderBy(*order)
+    placed = parts.withColumn("_row", F.row_number().over(inside)).withColumn(
+        "_run", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.join(starts, [*groups, "_part"]).select(
+        *df.columns, (F.col("_row") + F.col("_rows")).alias("rank"), (F.col("_run") + F.col("_sum")).alias("running"), "total")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from eavlake.functions.timestamps import key_instant
 from eavlake.operators.blobs import update_log_rows
 from eavlake.operators.joins import join_few
-from eavlake.plans import ifc, storage, topics
+from eavlake.operators.stats import running_sums
+from eavlake.plans import bags, ifc, storage, topics
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, VERSION_KEY
 from eavlake.sources import tables
 
@@ -78,3 +80,53 @@ def split_gwp_changes(layers: DataFrame) -> DataFrame:
              .when(F.col("now.made_of") != F.col("before.made_of"), "material").otherwise("amount"))
     sums = {"gwp_prev": gwp_prev, **{name: F.when(cause == name, gwp - gwp_prev).otherwise(0) for name in ("added", "removed", "material", "amount")}, "gwp": gwp}
     return pairs.groupBy(*VERSION_KEY, "prev_ts").agg(*[F.sum(value).cast(exact).alias(name) for name, value in sums.items()])
+
+
+def gwp_hotspots(spark: SparkSession, data_dir: str, share: Decimal = Decimal("0.8")) -> DataFrame:
+    """The largest elements of each file's latest version that together make up ``share`` of its GWP."""
+    layers = topics.latest_version_rows(topics.materials_wide(spark, data_dir))
+    rows = bags.property_bags_to_eav(spark, data_dir, ["category", "level"])
+    text = lambda name: F.max(F.when(F.col("param_name") == name, F.col("param_value_string"))).alias(name)
+    attributes = rows.groupBy(*ELEMENT_VERSION_KEY).agg(text("category"), text("level"))
+    return largest_elements(layers, share).join(attributes, ELEMENT_VERSION_KEY, "left").select(
+        *VERSION_KEY, "rank", "id", "category", "level", "gwp", "running", "total")
+
+
+def largest_elements(layers: DataFrame, share: Decimal) -> DataFrame:
+    """Elements by falling GWP, up to the one with which their sum reaches ``share`` of the version's total.
+
+    Elements that store carbon, or have none, count neither as rows nor in the total.
+    """
+    elements = layers.groupBy(*ELEMENT_VERSION_KEY).agg(F.sum(F.coalesce("gwp_absolute", F.lit(0))).cast("decimal(28,6)").alias("gwp"))
+    ranked = running_sums(elements.where("gwp > 0"), VERSION_KEY, [F.desc("gwp"), F.asc("id")], "gwp")
+    exact = lambda c: F.col(c).cast("decimal(28,6)")
+    hot = ranked.where(exact("running") - F.col("gwp") < F.lit(share) * exact("total"))
+    return hot.select(*ELEMENT_VERSION_KEY, F.col("rank").cast("bigint"), *[F.col(c).cast("decimal(38,6)").alias(c) for c in ("gwp", "running", "total")])
+
+
+def overlapping_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of model files whose latest versions share elements, whose carbon totals count twice."""
+    return file_overlaps(topics.latest_version_rows(topics.materials_wide(spark, data_dir)))
+
+
+def file_overlaps(layers: DataFrame) -> DataFrame:
+    """One row per pair of files with common element ids: their number, share of the smaller file, and GWP in each.
+
+    Ids that the same files hold are summed up before pairs are formed, so work grows with the kinds of overlap,
+    not with the elements in them.
+    """
+    elements = layers.where(F.col("id") != "").groupBy(F.struct("project", "filename").alias("file"), "id").agg(F.sum("gwp_absolute").alias("gwp"))
+    sizes = elements.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    held = elements.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("file", "gwp"))).alias("_held")).where(F.size("_held") > 1)
+    alike = held.select(F.col("_held.file").alias("files"), F.inline("_held")).groupBy("files", "file").agg(
+        F.count(F.lit(1)).alias("shared"), F.sum("gwp").alias("gwp"))
+    pairs = alike.select("file", "shared", "gwp", F.explode("files").alias("other")).where("file != other")
+    is_a = F.col("file") < F.col("other")
+    pairs = pairs.groupBy(F.least("file", "other").alias("a"), F.greatest("file", "other").alias("b")).agg(
+        F.sum(F.when(is_a, F.col("shared"))).alias("shared"),
+        F.sum(F.when(is_a, F.col("gwp"))).cast("decimal(38,6)").alias("gwp_a"), F.sum(F.when(~is_a, F.col("gwp"))).cast("decimal(38,6)").alias("gwp_b"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("file").alias(side), F.col("n").alias(f"elements_{side}")), side)
+    names = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in ("a", "b") for c in ("project", "filename")]
+    return pairs.select(*names, "elements_a", "elements_b", "shared",
+                        (F.col("shared") / F.least("elements_a", "elements_b")).alias("overlap"), "gwp_a", "gwp_b")
