@@ -11,12 +11,13 @@ that is '', 0 or false removes the name instead of falling back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavlake.functions.columns import with_computed
 from eavlake.functions.numbers import js_number_text
 from eavlake.operators.step import statements
+from eavlake.session import materialize
 
 # STEP string literal: quotes doubled inside.
 STR = r"'(?:[^']++|'')*+'"
@@ -277,6 +278,11 @@ def _prec(phase: int, a, b) -> Column:
                     lit(b).cast("bigint").alias("b")).alias("_p")
 
 
+def is_empty(v: Column, t: Column) -> Column:
+    """Whether a winning value removes its name: nothing, an empty text, false or 0."""
+    return v.isNull() | (v == "") | ((t == "boolean") & (v == "false")) | ((t == "number") & (v.try_cast("double") == 0))
+
+
 def resolved_properties(elems: DataFrame, levels: DataFrame, type_props: DataFrame,
                         inst_props: DataFrame) -> DataFrame:
     """Final properties per element: base, then type, then instance values by name; falsy dropped."""
@@ -299,8 +305,7 @@ def resolved_properties(elems: DataFrame, levels: DataFrame, type_props: DataFra
     win = cands.groupBy("object_id", "element_id", "global_id", "name").agg(
         F.max_by(F.struct("value", "value_type"), "_p").alias("_w"))
     v, t = F.col("_w.value"), F.col("_w.value_type")
-    falsy = v.isNull() | (v == "") | ((t == "boolean") & (v == "false")) | ((t == "number") & (v.try_cast("double") == 0))
-    return win.where(~falsy).select("object_id", "global_id", F.col("name").alias("param_name"),
+    return win.where(~is_empty(v, t)).select("object_id", "global_id", F.col("name").alias("param_name"),
                                     v.alias("value"), t.alias("value_type"))
 
 
@@ -313,3 +318,57 @@ def model_element_ids(ents: DataFrame) -> DataFrame:
     out = members.join(inst, ["object_id", "element_id"]).where(
         ~F.col("category").isin(*EXCLUDED_CATEGORIES) & (F.coalesce(F.col("global_id"), F.lit("")) != ""))
     return out.select("object_id", "global_id").distinct()
+
+
+def property_trace(ents: DataFrame, values: DataFrame) -> DataFrame:
+    """One row per property that a relation attaches to an element, with what becomes of it.
+
+    ``outcome``: 'kept', or the first reason why the property is missing from the element's final set. Sets are
+    joined with their properties before they meet the elements; a window covers one name of one element.
+    """
+    last = lambda df, key, order: df.groupBy("object_id", *key).agg(F.max(order).alias(order))
+    props = ents.select("object_id", F.col("express_id").alias("prop_id"), step_string(_arg(0)).alias("name"))
+    sets = ents.where(F.col("entity") == "IFCPROPERTYSET").select(
+        "object_id", F.col("express_id").alias("set_id"), (F.coalesce(step_string(_arg(2)), F.lit("")) != "").alias("_named"), ref_list(_arg(4)).alias("_props"))
+    listed = last(sets.select("object_id", "set_id", "_named", F.posexplode("_props").alias("_prop_ord", "prop_id")), ["set_id", "_named", "prop_id"], "_prop_ord")
+    listed = listed.join(props, ["object_id", "prop_id"], "left").join(
+        values.select("object_id", "prop_id", "value", "value_type"), ["object_id", "prop_id"], "left")
+
+    direct = _rel_members(ents, "IFCRELDEFINESBYPROPERTIES", 4, 5).distinct().withColumnRenamed("target_id", "set_id").select(
+        "*", F.lit(2).alias("_phase"), F.col("rel_id").alias("_set_ord"))
+    types = ents.select("object_id", F.col("express_id").alias("target_id"), F.posexplode(ref_list(_arg(5))).alias("_set_ord", "set_id"))
+    by_type = _rel_members(ents, "IFCRELDEFINESBYTYPE", 4, 5).distinct().join(
+        last(types, ["target_id", "set_id"], "_set_ord"), ["object_id", "target_id"]).drop("target_id").withColumn("_phase", F.lit(1))
+    owners = ents.select("object_id", F.col("express_id").alias("element_id"), step_string(_arg(0)).alias("global_id"),
+                         category_name(F.col("entity")).isin(*EXCLUDED_CATEGORIES).alias("_excluded"))
+    attached = direct.unionByName(by_type).join(owners, ["object_id", "element_id"], "left").join(listed, ["object_id", "set_id"])
+
+    unused = (F.when(F.col("_excluded"), "excluded category")
+              .when(F.coalesce("global_id", F.lit("")) == "", "no global id")
+              .when((F.col("_phase") == 2) & ~F.col("_named"), "unnamed set")
+              .when(F.col("value").isNull(), "no value"))
+    rivals = Window.partitionBy("object_id", "element_id", "name").orderBy(
+        F.col("_unused").isNull().desc(), *[F.desc(c) for c in ("_phase", "_set_ord", "_prop_ord", "rel_id", "set_id", "prop_id")])
+    outcome = (F.when(F.col("_unused").isNotNull(), F.col("_unused")).when(F.col("_place") > 1, "overridden")
+               .when(is_empty(F.col("value"), F.col("value_type")), "empty value").otherwise("kept"))
+    return attached.withColumn("_unused", unused).withColumn("_place", F.row_number().over(rivals)).select(
+        "object_id", "element_id", "rel_id", "set_id", "prop_id", "global_id", "name", outcome.alias("outcome"))
+
+
+def spatial_members(ents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct global ids of each node and of all that lies below it: object_id, express_id (of the node), id.
+
+    Follows decomposition and containment one level at a time; what a node already holds is not followed again.
+    """
+    parts = _rel_members(ents, "IFCRELAGGREGATES", 5, 4).select("object_id", F.col("target_id").alias("_at"), F.col("element_id").alias("_below"))
+    contained = _rel_members(ents, "IFCRELCONTAINEDINSPATIALSTRUCTURE", 4, 5).select(
+        "object_id", F.col("target_id").alias("_at"), F.col("element_id").alias("_below"))
+    edges = materialize(parts.unionByName(contained).distinct(), "spatial_edges")
+    level = nodes.select("object_id", "express_id", F.col("express_id").alias("_at"))
+    held = level
+    while not level.isEmpty():
+        below = level.join(edges, ["object_id", "_at"]).select("object_id", "express_id", F.col("_below").alias("_at")).distinct()
+        level = materialize(below.join(held, ["object_id", "express_id", "_at"], "left_anti"), "spatial_level")
+        held = held.unionByName(level)
+    ids = ents.select("object_id", F.col("express_id").alias("_at"), step_string(_arg(0)).alias("id")).where("id != ''")
+    return held.join(ids, ["object_id", "_at"]).select("object_id", "express_id", "id").distinct()

@@ -11,8 +11,10 @@ from eavlake.functions.numbers import ELEMENT_SCALE, to_decimal
 from eavlake.functions.timestamps import key_instant
 from eavlake.operators import ifc
 from eavlake.operators.blobs import update_log_rows
+from eavlake.operators.joins import join_few
 from eavlake.operators.resolve import latest_by_key
 from eavlake.plans.storage import notice_manifest
+from eavlake.plans.topics import ELEMENT_VERSION_KEY, VERSION_KEY, latest_costs, latest_layers
 from eavlake.session import checkpoint_root, materialize as stage
 from eavlake.sources import tables
 
@@ -111,14 +113,24 @@ def ifc_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_set("value_type")).alias("types"))
 
 
+def property_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each property of a stored model reaches its element's final property set, and if not, why."""
+    m = _model(spark, data_dir)
+    return ifc.property_trace(m.entities, m.values)
+
+
 def storey_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spatial decomposition of every stored model from its project down, with depth and name path."""
+    return spatial_tree(_model(spark, data_dir).entities)
+
+
+def spatial_tree(ents: DataFrame) -> DataFrame:
     """Spatial decomposition from each project down, with depth and name path.
 
     Breadth-first over aggregation edges, one join per level; a node keeps its
     first (shortest) path, ties going to the smaller parent id, so cycles end.
     Each level is cut from the lineage of the previous ones.
     """
-    ents = _model(spark, data_dir).entities
     name = F.coalesce(ifc.step_string(F.get("args", F.lit(2))), F.lit(""))
     nodes = ents.select("object_id", "express_id", "entity", name.alias("_name"))
     edges = ifc._rel_members(ents, "IFCRELAGGREGATES", 5, 4).select(
@@ -144,6 +156,28 @@ def storey_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("object_id", "express_id", "entity", F.col("depth").cast("int"), "path")
 
 
+def spatial_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon and cost of every site, building and storey of the stored models, each with all that lies below it."""
+    ents = _model(spark, data_dir).entities
+    objects = tables.stored_objects(spark, data_dir).select(
+        "object_id", F.col("meta_project").alias("project"), F.col("meta_filename").alias("filename"), key_instant("meta_created_at").alias("timestamp"))
+    return footprint_of_nodes(ents, objects.where("project != '' AND filename != '' AND timestamp IS NOT NULL"),
+                              latest_layers(tables.lca_messages(spark, data_dir)), latest_costs(tables.cost_messages(spark, data_dir)))
+
+
+def footprint_of_nodes(ents: DataFrame, versions: DataFrame, layers: DataFrame, costs: DataFrame) -> DataFrame:
+    """Elements with results, GWP and cost per spatial node of the models in ``versions`` (object_id and version key)."""
+    nodes = stage(spatial_tree(ents).join(versions, "object_id"), "spatial_nodes")
+    results = layers.select(*ELEMENT_VERSION_KEY, "gwp_absolute").unionByName(
+        costs.select(*ELEMENT_VERSION_KEY, "cost"), allowMissingColumns=True)
+    results = results.groupBy(*ELEMENT_VERSION_KEY).agg(F.sum("gwp_absolute").alias("gwp"), F.sum("cost").alias("cost"))
+    members = join_few(ifc.spatial_members(ents, nodes), versions, ["object_id"], "id")
+    sums = members.join(results, ELEMENT_VERSION_KEY).groupBy("object_id", "express_id").agg(
+        F.count(F.lit(1)).alias("elements"), F.sum("gwp").cast("decimal(38,6)").alias("gwp"), F.sum("cost").cast("decimal(38,2)").alias("cost"))
+    return nodes.join(sums, ["object_id", "express_id"], "left").select(
+        "object_id", "express_id", *VERSION_KEY, "entity", "path", F.coalesce("elements", F.lit(0)).alias("elements"), "gwp", "cost")
+
+
 def _resolved_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     m = notice_manifest(tables.ifc_notices(spark, data_dir), tables.stored_objects(spark, data_dir))
     ok = m.where(F.col("reason").isNull()).select("object_id", "project", "filename", "created_at").distinct()

@@ -168,6 +168,8 @@ def test_report_and_its_way_back(spark, tables):
 def test_stored_models(spark, tables):
     assert values(ifc.model_element_ids(spark, tables), "object_id", "global_id") == [("o1.ifc", "e1")]
     assert values(ifc.storey_hierarchy(spark, tables), "express_id", "depth", "path") == [(1, 0, "Proj"), (2, 1, "Proj / EG")]
+    assert values(ifc.spatial_footprint(spark, tables), "express_id", "filename", "timestamp", "elements", "gwp", "cost") == [
+        (1, "a.ifc", V1, 1, D(15), D(100)), (2, "a.ifc", V1, 1, D(15), D(100))]
     assert values(ifc.ifc_property_catalog(spark, tables), "origin", "set_name", "name", "elements", "types") == [
         ("instance", "Own", "Width", 1, ["number"]), ("type", "Typed", "FireRating", 1, ["string"])]
     want = [("FireRating", "REI60", None), ("Width", None, D("2.5")), ("category", "IfcWall", None), ("level", "EG", None)]
