@@ -147,15 +147,17 @@ def list_items(arg: Column) -> Column:
 def value_text(item: Column) -> Column:
     """struct(value, value_type) of a (typed) STEP value such as IFCLABEL('x') or IFCREAL(2.)."""
     typed = item.rlike(r"(?s)^\w+\s*\(.*\)$")
-    inner = F.when(typed, F.regexp_extract(item, r"(?s)^\w+\s*\((.*)\)$", 1)).otherwise(item)
-    inner = F.trim(inner)
-    num = inner.try_cast("double")
-    return (F.when(item.isNull() | (item == "$"), F.lit(None))
-            .when(inner.startswith("'"), F.struct(step_string(inner).alias("value"), F.lit("string").alias("value_type")))
-            .when(inner == ".T.", F.struct(F.lit("true").alias("value"), F.lit("boolean").alias("value_type")))
-            .when(inner == ".F.", F.struct(F.lit("false").alias("value"), F.lit("boolean").alias("value_type")))
-            .when(num.isNotNull(), F.struct(js_number_text(num).alias("value"), F.lit("number").alias("value_type")))
-            .otherwise(F.struct(inner.alias("value"), F.lit("string").alias("value_type"))))
+    bare = F.trim(F.when(typed, F.regexp_extract(item, r"(?s)^\w+\s*\((.*)\)$", 1)).otherwise(item))
+
+    def judge(inner: Column) -> Column:
+        of = lambda value, kind: F.struct(value.alias("value"), F.lit(kind).alias("value_type"))
+        num = inner.try_cast("double")
+        return (F.when(inner.startswith("'"), of(step_string(inner), "string"))
+                .when(inner == ".T.", of(F.lit("true"), "boolean")).when(inner == ".F.", of(F.lit("false"), "boolean"))
+                .when(num.isNotNull(), of(js_number_text(num), "number")).otherwise(of(inner, "string")))
+
+    # The one-element array computes the text once for all of its uses.
+    return F.when(item.isNotNull() & (item != "$"), F.get(F.transform(F.array(bare), judge), F.lit(0)))
 
 
 def category_name(entity: Column) -> Column:
@@ -169,23 +171,22 @@ def category_name(entity: Column) -> Column:
 
 def property_values(ents: DataFrame) -> DataFrame:
     """One typed value text per single, enumerated, bounded or list property instance."""
-    # List items and values are computed columns: inlined into each use, they make plans that take seconds to optimise.
-    props = with_computed(ents.where(F.col("entity").isin(*PROPERTY_KINDS)), "items", list_items(_arg(2)))
-    kind = F.element_at(F.create_map(*[x for k, v in PROPERTY_KINDS.items() for x in (F.lit(k), F.lit(v))]),
-                        F.col("entity"))
-    single = value_text(_arg(2))
-    joined = F.array_join(F.transform("items", lambda i: value_text(i)["value"]), ", ")
-    lower, upper = value_text(_arg(3))["value"], value_text(_arg(2))["value"]
-    bounded = F.when(lower.isNotNull() | upper.isNotNull(),
-                     F.concat(F.coalesce(lower, F.lit("")), F.lit(" - "), F.coalesce(upper, F.lit(""))))
+    kinds = F.create_map(*[F.lit(x) for pair in PROPERTY_KINDS.items() for x in pair])
+    props = ents.withColumn("kind", F.element_at(kinds, F.col("entity"))).where(F.col("kind").isNotNull())
     k = F.col("kind")
-    value = (F.when(k == "single", single["value"])
-             .when(k.isin("enumerated", "list"), F.when(F.size("items") > 0, joined))
-             .when(k == "bounded", bounded))
-    vtype = F.when(k == "single", single["value_type"]).otherwise(F.lit("string"))
-    out = with_computed(props.withColumn("kind", kind), "value", value).select(
+    # Every kind gives a list of values. Lists and their texts are computed columns: inlined into each use,
+    # they make plans that take seconds to optimise.
+    given = F.when(k == "single", F.array(_arg(2))).when(k == "bounded", F.array(_arg(3), _arg(2))).otherwise(list_items(_arg(2)))
+    texts = with_computed(with_computed(props, "_given", given), "_texts", F.transform("_given", value_text))
+    first, second = F.get("_texts", F.lit(0)), F.get("_texts", F.lit(1))
+    lower, upper = first["value"], second["value"]
+    value = (F.when(k == "single", first["value"])
+             .when(k == "bounded", F.when(lower.isNotNull() | upper.isNotNull(), F.concat(
+                 F.coalesce(lower, F.lit("")), F.lit(" - "), F.coalesce(upper, F.lit("")))))
+             .when(F.size("_texts") > 0, F.array_join("_texts.value", ", ")))
+    out = texts.select(
         "object_id", F.col("express_id").alias("prop_id"), "kind", step_string(_arg(0)).alias("name"),
-        "value", vtype.alias("value_type"))
+        value.alias("value"), F.when(k == "single", first["value_type"]).otherwise(F.lit("string")).alias("value_type"))
     return out.where(F.col("value").isNotNull())
 
 
