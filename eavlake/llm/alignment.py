@@ -99,9 +99,10 @@ def align(first: list[np.ndarray], second: list[np.ndarray], first_lengths: np.n
     stops = [0, *(ends_a + ends_b).tolist()]
     texts = ["".join(map(names.__getitem__, spelling[start:end]))[:-1] for start, end in zip(stops, stops[1:], strict=False)]
 
-    text = np.repeat(np.arange(len(first)), groups)
-    links, number = np.unique((text << 2 * ID_BITS) + (a[last_a].astype(np.int64) << ID_BITS) + b[last_b], return_counts=True)
-    return groups, texts, links & (1 << 2 * ID_BITS) - 1, number, np.searchsorted(links >> 2 * ID_BITS, np.arange(len(first) + 1))
+    # Text and link together may not fit in 64 bits, so links are numbered before they are counted by text.
+    links, place = np.unique((a[last_a].astype(np.int64) << ID_BITS) + b[last_b], return_inverse=True)
+    pairs, number = np.unique(np.repeat(np.arange(len(first)), groups) * len(links) + place, return_counts=True)
+    return groups, texts, links[pairs % max(len(links), 1)], number, np.searchsorted(pairs, np.arange(len(first) + 1) * len(links))
 
 
 def aligned_tokens(docs: DataFrame, text: Column, keep: list[str], byte_file: str, piece_file: str) -> DataFrame:

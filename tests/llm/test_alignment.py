@@ -66,6 +66,13 @@ def test_equals_a_walk_over_all_bytes(spark, files, monkeypatch, frequent):
         assert row.n_best == sum(count[x] == best[x[1]] for x in links) and row.count_sum == sum(count[x] for x in links)
 
 
+def test_every_text_of_a_full_batch_has_its_links(spark, files):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(alignment.TEXTS + 5)], "id long, text string").coalesce(1)
+    rows = alignment.with_link_support(alignment.aligned_tokens(docs, F.col("text"), ["id"], *files)).collect()
+    assert len(rows) == alignment.TEXTS + 5
+    assert all(row.n_links == row.n_groups > 0 and row.count_sum >= row.n_links for row in rows)
+
+
 def test_shared_ends_of_random_sequences():
     rng = np.random.default_rng(2)
     for size in (1, 2, 5, 40, 300):
