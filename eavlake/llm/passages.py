@@ -19,6 +19,7 @@ WINDOW = 8  # neighbouring positions of which one suffix is kept
 GRAM = 5  # words whose hash orders the positions of a window
 CODE = 6  # bytes kept of the hash of a run of min_words words
 TEXTS = 500  # texts whose suffixes are held at once
+HELD = 200_000  # suffixes of one key that are compared within a task
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2^64
 
 
@@ -69,6 +70,7 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
     of many documents over tasks. Where all suffixes of a hash have the same runs, the runs of all but
     the first document are repeats. Elsewhere, as at the ends of a passage and among its variants,
     each run is looked up by itself: it is a repeat if the first document that has it is another one.
+    That is done where the suffixes lie; only keys that are split over tasks need a join.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     source = source.select("doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), "text")
@@ -104,16 +106,38 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
     return merged_ranges(settled.unionByName(looked_up))
 
 
-def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Of suffixes in sort order, those whose key several documents have.
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Suffixes in sort order, cut between keys; also which keys, the first (0) or last (-1), may have rows elsewhere.
 
-    If all suffixes of a key have the same runs, those of later documents are given as settled, with
-    the first document. Else all of them are given as open, also those of the first document. Keys at
-    either end of a batch may go on in the next one, so they are always open.
+    Those are the keys at either end of a partition and keys with more than ``HELD`` rows.
     """
+    held, ends = None, [0]
     for batch in batches:
         if not len(batch):
             continue
+        rows = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0] if held else batch
+        key = rows["key"].to_numpy()
+        cut = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
+        if cut:
+            yield rows.slice(0, cut), ends
+            rows, ends = rows.slice(cut), []
+        held = rows
+        if len(rows) > HELD:
+            yield rows, [0]
+            held, ends = None, [0]
+    if held:
+        yield held, [0]
+
+
+def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Of suffixes in sort order, those whose key several documents have.
+
+    If all suffixes of a key have the same runs, those of later documents are given as settled, with
+    the first document. Else each run is looked up among the key's, and stretches of repeated runs are
+    given as settled. All suffixes of a key that may have rows elsewhere are given as open, also those
+    of the first document.
+    """
+    for batch, ends in whole_keys(batches):
         key, text = batch["key"].to_numpy(), batch["text_hash"].to_numpy()
         runs = batch["runs"].dictionary_encode().indices.to_numpy()
         new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -121,11 +145,38 @@ def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iter
         first = begins[group]
         later = text != text[first]
         shared, varied = (np.logical_or.reduceat(x, begins) for x in (later, runs != runs[first]))
-        shared[[0, -1]] = varied[[0, -1]] = True
-        settled = later & ~varied[group]
-        kept = np.flatnonzero(settled | (shared & varied)[group])
+        part = np.zeros(len(begins), bool)
+        part[ends] = True
+        settled = later & ~(varied | part)[group]
+        kept = np.flatnonzero(settled | part[group])
         also_in = batch["doc_id"].take(pa.array(first[kept]))
         yield pa.RecordBatch.from_arrays([*batch.take(pa.array(kept)).columns, also_in, pa.array(settled[kept])], names=names)
+        mixed = np.flatnonzero((shared & varied & ~part)[group])
+        if len(mixed):
+            yield repeated_stretches(batch.take(pa.array(mixed)), group[mixed], names)
+
+
+def repeated_stretches(batch: pa.RecordBatch, group: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    """Stretches of runs that an earlier document has under the same key, from all suffixes of some keys in sort order."""
+    data, text = batch["runs"].to_pylist(), batch["text_hash"].to_numpy()
+    number = np.array([len(d) // CODE for d in data])
+    codes = np.zeros((number.sum(), 8), np.uint8)
+    codes[:, :CODE] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, CODE)
+    row = np.repeat(np.arange(len(data)), number)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+    distinct, code = np.unique(codes.view(np.int64).ravel(), return_inverse=True)
+    _, at, run = np.unique(group[row] * len(distinct) + code, return_index=True, return_inverse=True)
+    owner = row[at[run]]  # the first suffix with this run
+    repeat = np.flatnonzero(text[row] != text[owner])
+    new = np.concatenate([[True], (np.diff(repeat) != 1) | (np.diff(row[repeat]) != 0)])[:len(repeat)]
+    begins = np.flatnonzero(new)
+    start, length = repeat[begins], np.diff(begins, append=len(repeat))
+    stretches = batch.take(pa.array(row[start]))
+    columns = dict(zip(batch.schema.names, stretches.columns, strict=True))
+    columns["start_word"] = pa.array(columns["start_word"].to_numpy() + step[start])
+    columns["runs"] = pa.array([codes[a:a + n, :CODE].tobytes() for a, n in zip(start, length, strict=True)], pa.binary())
+    also_in = batch["doc_id"].take(pa.array(np.minimum.reduceat(owner[repeat], begins) if len(begins) else begins))
+    return pa.RecordBatch.from_arrays([*columns.values(), also_in, pa.array(np.ones(len(begins), bool))], names=names)
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:
