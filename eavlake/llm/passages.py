@@ -66,11 +66,11 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
 
     Of every ``WINDOW`` neighbouring suffixes the one with the least hash of its first words is kept,
     so equal runs of ``min_words`` words keep the same suffix. Suffixes are sorted over the cluster by
-    their next ``min_words - WINDOW + 1`` words (as a hash), then by document, which splits a passage
-    of many documents over tasks. Where all suffixes of a hash have the same runs, the runs of all but
+    their next ``min_words - WINDOW + 1`` words (as a hash), then by document; the suffixes of a passage
+    have different hashes, which spreads it over tasks. Where all suffixes of a hash have the same runs, the runs of all but
     the first document are repeats. Elsewhere, as at the ends of a passage and among its variants,
     each run is looked up by itself: it is a repeat if the first document that has it is another one.
-    That is done where the suffixes lie; only keys that are split over tasks need a join.
+    That is done where the suffixes lie; only hashes with more than ``HELD`` suffixes need a join.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     source = source.select("doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), "text")
@@ -88,7 +88,7 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
             yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(first), pa.array(key), runs], names=suffix_type.names)
 
     order = ["key", "doc_id", "text_hash"]
-    in_order = source.mapInArrow(sample, suffix_type).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = source.mapInArrow(sample, suffix_type).repartitionByRange("key").sortWithinPartitions(*order)
     shared_type = StructType([*suffix_type.fields, StructField("also_in", id_fields[0].dataType), StructField("settled", BooleanType())])
     found = materialize(in_order.mapInArrow(lambda b: shared_suffixes(b, shared_type.names), shared_type), "passages")
     number = (F.length("runs") / CODE).cast("int")
@@ -107,11 +107,11 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
 
 
 def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Suffixes in sort order, cut between keys; also which keys, the first (0) or last (-1), may have rows elsewhere.
+    """Suffixes in sort order, cut between keys; [0] with them if their first key may have rows in another part.
 
-    Those are the keys at either end of a partition and keys with more than ``HELD`` rows.
+    Only a key with more than ``HELD`` rows is given in parts.
     """
-    held, ends = None, [0]
+    held, ends = None, []
     for batch in batches:
         if not len(batch):
             continue
@@ -126,7 +126,7 @@ def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield rows, [0]
             held, ends = None, [0]
     if held:
-        yield held, [0]
+        yield held, ends
 
 
 def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iter
 
     If all suffixes of a key have the same runs, those of later documents are given as settled, with
     the first document. Else each run is looked up among the key's, and stretches of repeated runs are
-    given as settled. All suffixes of a key that may have rows elsewhere are given as open, also those
+    given as settled. All suffixes of a key that comes in parts are given as open, also those
     of the first document.
     """
     for batch, ends in whole_keys(batches):

@@ -82,12 +82,13 @@ def test_one_passage_in_most_documents_and_no_documents(spark):
     assert repeated_passages(docs.limit(0), "doc_id", "text").count() == 0
 
 
-def test_varied_runs_of_a_key_are_settled_where_they_lie():
+def test_varied_runs_of_a_key_are_settled_where_they_lie(monkeypatch):
     a, b, c = (x * passages.CODE for x in (b"a", b"b", b"c"))
     rows = [(1, 1, 0, 5, a), (1, 10, 0, 6, a + b + c), (2, 20, 7, 6, a + c + b), (3, 30, 9, 6, c), (3, 30, 0, 7, a)]
     names = ["doc_id", "text_hash", "start_word", "key", "runs"]
     types = [pa.int64()] * 4 + [pa.binary()]
     batches = [pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*part), types)], names=names) for part in (rows[:3], rows[3:])]
-    found = [r for part in passages.shared_suffixes(iter(batches), [*names, "also_in", "settled"]) for r in part.to_pylist()]
-    assert [(r["doc_id"], r["start_word"], r["runs"], r["also_in"]) for r in found if r["settled"]] == [(2, 7, a + c + b, 1), (3, 9, c, 1)]
-    assert {r["key"] for r in found if not r["settled"]} == {5, 7}  # at the ends, where other tasks may go on
+    find = lambda: [r for part in passages.shared_suffixes(iter(batches), [*names, "also_in", "settled"]) for r in part.to_pylist()]
+    assert [(r["doc_id"], r["start_word"], r["runs"], r["also_in"], r["settled"]) for r in find()] == [(2, 7, a + c + b, 1, True), (3, 9, c, 1, True)]
+    monkeypatch.setattr(passages, "HELD", 1)  # a key in parts is left open as a whole
+    assert [(r["doc_id"], r["key"], r["settled"]) for r in find()] == [(1, 6, False), (2, 6, False), (3, 6, False)]
