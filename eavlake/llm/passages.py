@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from eavlake.session import materialize
 
@@ -67,10 +67,10 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
     Of every ``WINDOW`` neighbouring suffixes the one with the least hash of its first words is kept,
     so equal runs of ``min_words`` words keep the same suffix. Suffixes are sorted over the cluster by
     their next ``min_words - WINDOW + 1`` words (as a hash), then by document; the suffixes of a passage
-    have different hashes, which spreads it over tasks. Where all suffixes of a hash have the same runs, the runs of all but
-    the first document are repeats. Elsewhere, as at the ends of a passage and among its variants,
-    each run is looked up by itself: it is a repeat if the first document that has it is another one.
-    That is done where the suffixes lie; only hashes with more than ``HELD`` suffixes need a join.
+    have different hashes, which spreads it over tasks. Where all suffixes of a hash have the same
+    runs, the runs of all but the first document are repeats. Elsewhere, as at the ends of a passage
+    and among its variants, each run is looked up by itself: it is a repeat if the first document that
+    has it is another one.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     source = source.select("doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), "text")
@@ -89,29 +89,19 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, min_words: int =
 
     order = ["key", "doc_id", "text_hash"]
     in_order = source.mapInArrow(sample, suffix_type).repartitionByRange("key").sortWithinPartitions(*order)
-    shared_type = StructType([*suffix_type.fields, StructField("also_in", id_fields[0].dataType), StructField("settled", BooleanType())])
+    shared_type = StructType([*suffix_type.fields, StructField("also_in", id_fields[0].dataType)])
     found = materialize(in_order.mapInArrow(lambda b: shared_suffixes(b, shared_type.names), shared_type), "passages")
     number = (F.length("runs") / CODE).cast("int")
-    settled = found.where("settled").select("doc_id", "text_hash", "also_in", "start_word", (F.col("start_word") + number + min_words - 1).alias("end_word"))
+    return merged_ranges(found.select("doc_id", "text_hash", "also_in", "start_word", (F.col("start_word") + number + min_words - 1).alias("end_word")))
 
-    codes = F.transform(F.sequence(F.lit(0), number - 1), lambda i: F.substring("runs", i * CODE + 1, F.lit(CODE)))
-    runs = found.where("NOT settled").select("doc_id", "text_hash", "start_word", "key", F.posexplode(codes).alias("step", "code"))
-    runs = runs.select("doc_id", "text_hash", (F.col("start_word") + F.col("step")).alias("start_word"), F.xxhash64("key", "code").alias("run"))
-    document = F.struct("doc_id", "text_hash")
-    first = runs.groupBy("run").agg(F.min(document).alias("first"), F.max(document).alias("last")).where("first.text_hash != last.text_hash")
-    # Written first, so that the join reads it plainly and can split a run that most documents have.
-    first = materialize(first.select("run", F.col("first.doc_id").alias("also_in"), F.col("first.text_hash").alias("first_hash")), "passages")
-    looked_up = runs.join(first, "run").where("text_hash != first_hash").select(
-        "doc_id", "text_hash", "also_in", "start_word", (F.col("start_word") + min_words).alias("end_word"))
-    return merged_ranges(settled.unionByName(looked_up))
 
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes in sort order, cut between keys.
 
-def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Suffixes in sort order, cut between keys; [0] with them if their first key may have rows in another part.
-
-    Only a key with more than ``HELD`` rows is given in parts.
+    A key with more than ``HELD`` rows comes in parts. Each further part starts with the rows that were
+    the first to have one of the key's runs, so that the first document of every run is in it.
     """
-    held, ends = None, []
+    held, limit = None, HELD
     for batch in batches:
         if not len(batch):
             continue
@@ -119,25 +109,35 @@ def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         key = rows["key"].to_numpy()
         cut = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
         if cut:
-            yield rows.slice(0, cut), ends
-            rows, ends = rows.slice(cut), []
+            yield rows.slice(0, cut)
+            rows, limit = rows.slice(cut), HELD
         held = rows
-        if len(rows) > HELD:
-            yield rows, [0]
-            held, ends = None, [0]
+        if len(rows) > limit:
+            yield rows
+            row, codes, _ = exploded(rows)
+            held = rows.take(pa.array(np.unique(row[np.unique(codes, return_index=True)[1]])))
+            limit = max(HELD, 2 * len(held))
     if held:
-        yield held, ends
+        yield held
+
+
+def exploded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of some suffixes: the suffix of each, its code as a number, and its place in the suffix."""
+    data = batch["runs"].to_pylist()
+    number = np.array([len(d) // CODE for d in data])
+    codes = np.zeros((number.sum(), 8), np.uint8)
+    codes[:, :CODE] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, CODE)
+    row = np.repeat(np.arange(len(data)), number)
+    return row, codes.view(np.int64).ravel(), np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
 
 
 def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Of suffixes in sort order, those whose key several documents have.
 
-    If all suffixes of a key have the same runs, those of later documents are given as settled, with
-    the first document. Else each run is looked up among the key's, and stretches of repeated runs are
-    given as settled. All suffixes of a key that comes in parts are given as open, also those
-    of the first document.
+    If all suffixes of a key have the same runs, those of later documents are given, with the first
+    document. Else each run is looked up among the key's, and stretches of repeated runs are given.
     """
-    for batch, ends in whole_keys(batches):
+    for batch in whole_keys(batches):
         key, text = batch["key"].to_numpy(), batch["text_hash"].to_numpy()
         runs = batch["runs"].dictionary_encode().indices.to_numpy()
         new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -145,26 +145,18 @@ def shared_suffixes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iter
         first = begins[group]
         later = text != text[first]
         shared, varied = (np.logical_or.reduceat(x, begins) for x in (later, runs != runs[first]))
-        part = np.zeros(len(begins), bool)
-        part[ends] = True
-        settled = later & ~(varied | part)[group]
-        kept = np.flatnonzero(settled | part[group])
+        kept = np.flatnonzero(later & ~varied[group])
         also_in = batch["doc_id"].take(pa.array(first[kept]))
-        yield pa.RecordBatch.from_arrays([*batch.take(pa.array(kept)).columns, also_in, pa.array(settled[kept])], names=names)
-        mixed = np.flatnonzero((shared & varied & ~part)[group])
+        yield pa.RecordBatch.from_arrays([*batch.take(pa.array(kept)).columns, also_in], names=names)
+        mixed = np.flatnonzero((shared & varied)[group])
         if len(mixed):
             yield repeated_stretches(batch.take(pa.array(mixed)), group[mixed], names)
 
 
 def repeated_stretches(batch: pa.RecordBatch, group: np.ndarray, names: list[str]) -> pa.RecordBatch:
     """Stretches of runs that an earlier document has under the same key, from all suffixes of some keys in sort order."""
-    data, text = batch["runs"].to_pylist(), batch["text_hash"].to_numpy()
-    number = np.array([len(d) // CODE for d in data])
-    codes = np.zeros((number.sum(), 8), np.uint8)
-    codes[:, :CODE] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, CODE)
-    row = np.repeat(np.arange(len(data)), number)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
-    distinct, code = np.unique(codes.view(np.int64).ravel(), return_inverse=True)
+    text, (row, codes, step) = batch["text_hash"].to_numpy(), exploded(batch)
+    distinct, code = np.unique(codes, return_inverse=True)
     _, at, run = np.unique(group[row] * len(distinct) + code, return_index=True, return_inverse=True)
     owner = row[at[run]]  # the first suffix with this run
     repeat = np.flatnonzero(text[row] != text[owner])
@@ -174,9 +166,9 @@ def repeated_stretches(batch: pa.RecordBatch, group: np.ndarray, names: list[str
     stretches = batch.take(pa.array(row[start]))
     columns = dict(zip(batch.schema.names, stretches.columns, strict=True))
     columns["start_word"] = pa.array(columns["start_word"].to_numpy() + step[start])
-    columns["runs"] = pa.array([codes[a:a + n, :CODE].tobytes() for a, n in zip(start, length, strict=True)], pa.binary())
+    columns["runs"] = pa.array([codes[a:a + n].view(np.uint8).reshape(-1, 8)[:, :CODE].tobytes() for a, n in zip(start, length, strict=True)], pa.binary())
     also_in = batch["doc_id"].take(pa.array(np.minimum.reduceat(owner[repeat], begins) if len(begins) else begins))
-    return pa.RecordBatch.from_arrays([*columns.values(), also_in, pa.array(np.ones(len(begins), bool))], names=names)
+    return pa.RecordBatch.from_arrays([*columns.values(), also_in], names=names)
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:

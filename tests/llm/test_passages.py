@@ -88,7 +88,7 @@ def test_varied_runs_of_a_key_are_settled_where_they_lie(monkeypatch):
     names = ["doc_id", "text_hash", "start_word", "key", "runs"]
     types = [pa.int64()] * 4 + [pa.binary()]
     batches = [pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*part), types)], names=names) for part in (rows[:3], rows[3:])]
-    find = lambda: [r for part in passages.shared_suffixes(iter(batches), [*names, "also_in", "settled"]) for r in part.to_pylist()]
-    assert [(r["doc_id"], r["start_word"], r["runs"], r["also_in"], r["settled"]) for r in find()] == [(2, 7, a + c + b, 1, True), (3, 9, c, 1, True)]
-    monkeypatch.setattr(passages, "HELD", 1)  # a key in parts is left open as a whole
-    assert [(r["doc_id"], r["key"], r["settled"]) for r in find()] == [(1, 6, False), (2, 6, False), (3, 6, False)]
+    find = lambda: [r for part in passages.shared_suffixes(iter(batches), [*names, "also_in"]) for r in part.to_pylist()]
+    assert [(r["doc_id"], r["start_word"], r["runs"], r["also_in"]) for r in find()] == [(2, 7, a + c + b, 1), (3, 9, c, 1)]
+    monkeypatch.setattr(passages, "HELD", 1)  # a key in parts finds the same, some of it twice
+    assert {(r["doc_id"], r["start_word"], r["runs"], r["also_in"]) for r in find()} == {(2, 7, a + c + b, 1), (3, 9, c, 1)}
