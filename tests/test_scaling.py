@@ -2,10 +2,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from eavlake.operators import resolve
 from eavlake.operators.folders import write_folders
+from eavlake.operators.messages import LCA
 from eavlake.operators.upsert import EavTable
 from eavlake.plans import streams, topics
 from eavlake.sources import tables
+from eavlake.streaming.ingest import topic_rows
 
 
 def test_large_texts_are_spread_over_more_tasks_than_cores(spark, monkeypatch):
@@ -34,3 +37,11 @@ def test_a_restarted_ingest_reads_what_is_left_at_once(spark, sf_small, monkeypa
     monkeypatch.setattr(EavTable, "record_counts", lambda table, *args: batches.append(args[1:]) or record(table, *args))
     streams.lca_stream_restart(spark, sf_small, files=5)
     assert len(batches) == 6  # two before the stop, the second again, the rest, the replay and the uninterrupted run
+
+
+def test_a_large_topic_batch_is_resolved_in_tasks_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(resolve, "TASK_ROWS", 1000)
+    records = tables.lca_messages(spark, sf_small)
+    dealt = topic_rows(records, LCA, rows=40_000)
+    assert dealt.rdd.getNumPartitions() == 40
+    assert dealt.exceptAll(topic_rows(records, LCA)).isEmpty() and dealt.count() == topic_rows(records, LCA).count()
