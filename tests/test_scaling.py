@@ -7,6 +7,7 @@ from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.upsert import EavTable
 from eavlake.plans import streams, topics
+from eavlake.plans.storage import elements_table
 from eavlake.sources import tables
 from eavlake.streaming.ingest import topic_rows
 
@@ -45,3 +46,18 @@ def test_a_large_topic_batch_is_resolved_in_tasks_of_bounded_size(spark, sf_smal
     dealt = topic_rows(records, LCA, rows=40_000)
     assert dealt.rdd.getNumPartitions() == 40
     assert dealt.exceptAll(topic_rows(records, LCA)).isEmpty() and dealt.count() == topic_rows(records, LCA).count()
+
+
+def test_a_large_table_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(resolve, "TASK_ROWS", 100)
+    table = elements_table(spark, str(tmp_path / "elements")).create()
+    order = F.struct(F.lit(None).cast("timestamp").alias("t"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(0).cast("long").alias("c"))
+    rows = spark.range(4000).select(
+        F.lit("p").alias("project"), F.lit("a.ifc").alias("filename"), F.lit(None).cast("timestamp").alias("timestamp"), F.lit("n").alias("param_name"),
+        F.col("id").cast("string").alias("param_value_string"), F.lit(None).cast("decimal(18,2)").alias("param_value_number"),
+        F.lit(None).cast("boolean").alias("param_value_boolean"), F.lit(None).cast("timestamp").alias("param_value_date"),
+        F.lit("string").alias("param_type"), order.alias("_order"), (F.col("id") % 2000).cast("string").alias("id"))
+    table.upsert(rows, resolved=True)
+    current = table.current()
+    assert current.rdd.getNumPartitions() == 40
+    assert current.count() == 2000 and current.where("param_value_string < 2000").isEmpty()
