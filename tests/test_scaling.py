@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from eavlake.operators import resolve
+from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.upsert import EavTable
@@ -61,3 +62,8 @@ def test_a_large_table_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeyp
     current = table.current()
     assert current.rdd.getNumPartitions() == 40
     assert current.count() == 2000 and current.where("param_value_string < 2000").isEmpty()
+
+
+def test_the_type_of_a_property_value_is_found_once(spark, sf_small, capsys):
+    bag_entries(tables.property_bags(spark, sf_small)).explain()
+    assert capsys.readouterr().out.lower().count("schemaofvariant(") == 1
