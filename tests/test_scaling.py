@@ -7,7 +7,7 @@ from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.upsert import EavTable
-from eavlake.plans import streams, topics
+from eavlake.plans import bags, streams, topics
 from eavlake.plans.storage import elements_table
 from eavlake.sources import tables
 from eavlake.streaming.ingest import topic_rows
@@ -67,3 +67,7 @@ def test_a_large_table_is_read_in_tasks_of_bounded_size(spark, tmp_path, monkeyp
 def test_the_type_of_a_property_value_is_found_once(spark, sf_small, capsys):
     bag_entries(tables.property_bags(spark, sf_small)).explain()
     assert capsys.readouterr().out.lower().count("schemaofvariant(") == 1
+
+
+def test_versions_are_compared_without_parsing_bags_again(spark, sf_small):
+    assert not [f for f in bags.version_diff(spark, sf_small).inputFiles() if "property_bags" in f]
