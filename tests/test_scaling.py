@@ -7,7 +7,7 @@ from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.upsert import EavTable
-from eavlake.plans import bags, streams, topics
+from eavlake.plans import bags, guess, streams, topics
 from eavlake.plans.storage import elements_table
 from eavlake.sources import tables
 from eavlake.streaming.ingest import topic_rows
@@ -71,3 +71,7 @@ def test_the_type_of_a_property_value_is_found_once(spark, sf_small, capsys):
 
 def test_versions_are_compared_without_parsing_bags_again(spark, sf_small):
     assert not [f for f in bags.version_diff(spark, sf_small).inputFiles() if "property_bags" in f]
+
+
+def test_materials_are_proposed_without_parsing_the_topic_again(spark, sf_small):
+    assert not [f for f in guess.material_guess(spark, sf_small).inputFiles() if "lca_messages" in f]
