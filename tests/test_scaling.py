@@ -6,6 +6,7 @@ from eavlake.operators import resolve
 from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
+from eavlake.operators.posts import ELEMENTS, post_rows
 from eavlake.operators.upsert import EavTable
 from eavlake.plans import bags, guess, streams, topics
 from eavlake.plans.storage import elements_table
@@ -75,3 +76,9 @@ def test_versions_are_compared_without_parsing_bags_again(spark, sf_small):
 
 def test_materials_are_proposed_without_parsing_the_topic_again(spark, sf_small):
     assert not [f for f in guess.material_guess(spark, sf_small).inputFiles() if "lca_messages" in f]
+
+
+def test_posted_bodies_are_parsed_where_they_were_spread_to(spark, sf_small, capsys):
+    post_rows(tables.eav_posts(spark, sf_small).repartition(8), ELEMENTS).explain()
+    above, below = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert "from_json" in above and "from_json" not in below
