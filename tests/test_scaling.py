@@ -2,13 +2,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from eavlake.operators import resolve
+from eavlake.operators import ifc, resolve
 from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.posts import ELEMENTS, post_rows
 from eavlake.operators.upsert import EavTable
 from eavlake.plans import bags, guess, streams, topics
+from eavlake.plans.ifc import Model
 from eavlake.plans.storage import elements_table
 from eavlake.sources import tables
 from eavlake.streaming.ingest import topic_rows
@@ -82,3 +83,9 @@ def test_posted_bodies_are_parsed_where_they_were_spread_to(spark, sf_small, cap
     post_rows(tables.eav_posts(spark, sf_small).repartition(8), ELEMENTS).explain()
     above, below = capsys.readouterr().out.rsplit("Exchange", 1)
     assert "from_json" in above and "from_json" not in below
+
+
+def test_categories_are_looked_up_for_elements_alone(spark, sf_small, capsys):
+    ifc.elements(Model(tables.ifc_lines(spark, sf_small)).entities).explain()
+    above, below = capsys.readouterr().out.split("Join [", 1)
+    assert "element_at" in above and "element_at" not in below
