@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavlake.operators.bags import bag_order
+from eavlake.operators.resolve import deal_slices
 
 ELEMENT_VERSION_KEY = ["project", "filename", "timestamp", "id"]
 # Reported element parameters and the value column each is read from.
@@ -24,11 +25,11 @@ REPORT_COST_PARAMS = ["cost", "cost_unit"]
 ELEMENT_WIDE_COLUMNS = ELEMENT_VERSION_KEY + REPORT_STRING_PARAMS + REPORT_BOOLEAN_PARAMS + REPORT_COST_PARAMS
 
 
-def element_sheet(bag_rows: DataFrame, cost_rows: DataFrame, include: list[str]) -> DataFrame:
+def element_sheet(bag_rows: DataFrame, cost_rows: DataFrame, include: list[str], slices: int = 1) -> DataFrame:
     """Wide element rows plus presence flags.
 
     ``bag_rows``: output of ``bag_entries`` (unresolved). ``cost_rows``: typed cost
-    items with arrival order columns. Flags: ``_in_bags`` (any bag row),
+    items with arrival order columns. ``slices``: of text that both were parsed from. Flags: ``_in_bags`` (any bag row),
     ``_in_include`` (a bag row whose name is in ``include``), ``_in_cost``.
     """
     bags = bag_rows.select(
@@ -44,7 +45,7 @@ def element_sheet(bag_rows: DataFrame, cost_rows: DataFrame, include: list[str])
         F.lit(None).cast("struct<bag_id:bigint,express_id:bigint,entry_pos:int>").alias("_bord"),
         F.col("cost").alias("_cost"), F.col("cost_unit").alias("_cost_unit"),
         F.struct("kafka_ts", "topic_partition", "msg_offset", "item_pos").alias("_cord"))
-    rows = bags.unionByName(costs)
+    rows = deal_slices(bags.unionByName(costs), ELEMENT_VERSION_KEY, slices)
     name, is_bag = F.col("param_name"), F.col("_is_bag")
     aggs = [F.max_by("_s", F.when(is_bag & (name == p), F.col("_bord"))).alias(p) for p in REPORT_STRING_PARAMS]
     aggs += [F.max_by("_b", F.when(is_bag & (name == p), F.col("_bord"))).alias(p) for p in REPORT_BOOLEAN_PARAMS]

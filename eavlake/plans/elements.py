@@ -24,7 +24,7 @@ def _sheet(spark: SparkSession, data_dir: str, all_bag_rows: bool = False) -> Da
     if not all_bag_rows:
         bag_rows = bag_rows.where(F.col("param_name").isin(include))
     cost_rows = topics.cost_items(tables.cost_messages(spark, data_dir), dedupe=False)
-    return element_sheet(bag_rows, cost_rows, include)
+    return element_sheet(bag_rows, cost_rows, include, tables.slices_of(spark, data_dir, "property_bags", "cost_messages"))
 
 
 def elements_wide(spark: SparkSession, data_dir: str) -> DataFrame:

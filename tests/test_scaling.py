@@ -8,7 +8,7 @@ from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
 from eavlake.operators.posts import ELEMENTS, post_rows
 from eavlake.operators.upsert import EavTable
-from eavlake.plans import bags, guess, streams, topics
+from eavlake.plans import bags, elements, guess, history, storage, streams, topics
 from eavlake.plans.ifc import Model
 from eavlake.plans.storage import elements_table
 from eavlake.sources import tables
@@ -89,3 +89,24 @@ def test_categories_are_looked_up_for_elements_alone(spark, sf_small, capsys):
     ifc.elements(Model(tables.ifc_lines(spark, sf_small)).entities).explain()
     above, below = capsys.readouterr().out.split("Join [", 1)
     assert "element_at" in above and "element_at" not in below
+
+
+def cut_small(monkeypatch, spark, data_dir, *names):
+    """Make slices so small that the tables fill more of them than the session has shuffle partitions."""
+    monkeypatch.setattr(tables, "SLICE_BYTES", 1)
+    monkeypatch.setattr(tables, "SLICE_BYTES", tables.slices_of(spark, data_dir, *names) // 12)
+    slices = tables.slices_of(spark, data_dir, *names)
+    assert slices > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return slices
+
+
+def assert_same_rows(found, want):
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty() and not want.isEmpty()
+
+
+def test_element_reports_are_resolved_in_a_task_per_slice(spark, sf_small, monkeypatch):
+    want = elements.wide_table_to_eav(spark, sf_small)
+    slices = cut_small(monkeypatch, spark, sf_small, "property_bags", "cost_messages")
+    found = elements.wide_table_to_eav(spark, sf_small)
+    assert found.rdd.getNumPartitions() == slices
+    assert_same_rows(found, want)
