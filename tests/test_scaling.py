@@ -110,3 +110,11 @@ def test_element_reports_are_resolved_in_a_task_per_slice(spark, sf_small, monke
     found = elements.wide_table_to_eav(spark, sf_small)
     assert found.rdd.getNumPartitions() == slices
     assert_same_rows(found, want)
+
+
+def test_fire_ratings_are_checked_without_parsing_bags_again(spark, sf_small, monkeypatch):
+    want = bags.fire_rating_audit(spark, sf_small)
+    cut_small(monkeypatch, spark, sf_small, "property_bags")
+    found = bags.fire_rating_audit(spark, sf_small)
+    assert not [f for f in found.inputFiles() if "property_bags" in f]
+    assert_same_rows(found, want)
