@@ -118,3 +118,12 @@ def test_fire_ratings_are_checked_without_parsing_bags_again(spark, sf_small, mo
     found = bags.fire_rating_audit(spark, sf_small)
     assert not [f for f in found.inputFiles() if "property_bags" in f]
     assert_same_rows(found, want)
+
+
+def test_elements_are_counted_from_a_sheet_with_a_task_per_slice(spark, sf_small, monkeypatch, capsys):
+    want = elements.category_counts(spark, sf_small)
+    slices = cut_small(monkeypatch, spark, sf_small, "property_bags", "cost_messages")
+    found = elements.category_counts(spark, sf_small)
+    found.explain()
+    assert f", {slices}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(found, want)
