@@ -127,3 +127,11 @@ def test_elements_are_counted_from_a_sheet_with_a_task_per_slice(spark, sf_small
     found.explain()
     assert f", {slices}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(found, want)
+
+
+def test_posted_rows_are_resolved_in_a_task_per_slice(spark, sf_small, monkeypatch):
+    want = storage.posts_current(tables.eav_posts(spark, sf_small), ELEMENTS)
+    slices = cut_small(monkeypatch, spark, sf_small, "eav_posts")
+    found = storage.posts_current(tables.eav_posts(spark, sf_small), ELEMENTS, slices)
+    assert found.rdd.getNumPartitions() == slices
+    assert_same_rows(found, want)
