@@ -135,3 +135,11 @@ def test_posted_rows_are_resolved_in_a_task_per_slice(spark, sf_small, monkeypat
     found = storage.posts_current(tables.eav_posts(spark, sf_small), ELEMENTS, slices)
     assert found.rdd.getNumPartitions() == slices
     assert_same_rows(found, want)
+
+
+def test_property_bags_are_resolved_in_a_task_per_slice(spark, sf_small, monkeypatch):
+    want = bags.include_filter(spark, sf_small)
+    slices = cut_small(monkeypatch, spark, sf_small, "property_bags")
+    found = bags.include_filter(spark, sf_small)
+    assert found.rdd.getNumPartitions() == slices
+    assert_same_rows(found, want)
