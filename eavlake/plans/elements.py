@@ -77,7 +77,7 @@ def cost_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5, mi
 
 def gwp_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """GWP per project and element category over the latest version of each model file."""
-    layers = latest_version_rows(topics.latest_layers(tables.lca_messages(spark, data_dir)))
+    layers = latest_version_rows(topics.current_layers(spark, data_dir))
     cats = elements_wide(spark, data_dir).select(*ELEMENT_VERSION_KEY, "category")
     joined = layers.join(cats, ELEMENT_VERSION_KEY, "left")
     return joined.groupBy("project", "category").agg(
@@ -95,7 +95,7 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with its few layers, however large the model.
     """
     wide = elements_wide(spark, data_dir)
-    layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
+    layers = topics.current_layers(spark, data_dir)
     attrs = [c for c in ELEMENT_WIDE_COLUMNS if c not in ELEMENT_VERSION_KEY]
     rows = (wide.withColumn("row_kind", F.lit("element"))
             .unionByName(layers.withColumn("row_kind", F.lit("material")), allowMissingColumns=True))
@@ -110,10 +110,10 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_gwp_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost next to total embodied carbon per element version (full outer match on the id)."""
-    layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
+    layers = topics.current_layers(spark, data_dir)
     gwp = layers.groupBy(*ELEMENT_VERSION_KEY).agg(
         F.count(F.lit(1)).alias("layers"), F.sum("gwp_absolute").cast("decimal(38,6)").alias("gwp_absolute"))
-    costs = topics.latest_costs(tables.cost_messages(spark, data_dir))
+    costs = topics.current_costs(spark, data_dir)
     joined = gwp.join(costs, ELEMENT_VERSION_KEY, "full")
     cost = F.col("cost")
     return joined.select(
@@ -130,9 +130,9 @@ def id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     model = bags.where(gid.isNotNull() & (gid != "") & ts.isNotNull()).select(
         "project", "filename", ts.alias("timestamp"), gid.alias("id"),
         F.lit(1).alias("_m"), F.lit(0).alias("_l"), F.lit(0).alias("_c"))
-    lca = topics.latest_layers(tables.lca_messages(spark, data_dir)).select(
+    lca = topics.current_layers(spark, data_dir).select(
         *ELEMENT_VERSION_KEY, F.lit(0).alias("_m"), F.lit(1).alias("_l"), F.lit(0).alias("_c"))
-    cost = topics.latest_costs(tables.cost_messages(spark, data_dir)).select(
+    cost = topics.current_costs(spark, data_dir).select(
         *ELEMENT_VERSION_KEY, F.lit(0).alias("_m"), F.lit(0).alias("_l"), F.lit(1).alias("_c"))
     ids = model.unionByName(lca).unionByName(cost).groupBy(*ELEMENT_VERSION_KEY).agg(
         F.max("_m").alias("m"), F.max("_l").alias("l"), F.max("_c").alias("c"))
@@ -152,8 +152,8 @@ def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     before the shuffle); the per-project step then works on that small table.
     """
     bags = property_bags_to_eav(spark, data_dir)
-    layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
-    costs = topics.latest_costs(tables.cost_messages(spark, data_dir))
+    layers = topics.current_layers(spark, data_dir)
+    costs = topics.current_costs(spark, data_dir)
     null_dec6 = F.lit(None).cast("decimal(38,6)")
     null_dec2 = F.lit(None).cast("decimal(38,2)")
     v_bags = bags.select(*ELEMENT_VERSION_KEY).distinct().groupBy(*VERSION_KEY).agg(
@@ -193,6 +193,6 @@ def element_attribute_materials(spark: SparkSession, data_dir: str) -> DataFrame
     attrs = props.groupBy(*ELEMENT_VERSION_KEY).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("param_name", value.alias("v"))))).alias(
             "attributes"))
-    layers = topics.latest_layers(tables.lca_messages(spark, data_dir))
+    layers = topics.current_layers(spark, data_dir)
     return layers.join(attrs, ELEMENT_VERSION_KEY, "left").select(
         *ELEMENT_VERSION_KEY, "sequence", *topics.LAYER_VALUES, "attributes")

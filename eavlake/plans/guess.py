@@ -83,7 +83,7 @@ def _cross_validated_accuracy(train: DataFrame, features: list[str]) -> float:
 def material_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted outer-layer material per element without LCA rows, and per holdout element."""
     # Read for the labels and again for the elements without any: the topic is parsed once.
-    layers = materialize(topics.latest_layers(tables.lca_messages(spark, data_dir)).select(
+    layers = materialize(topics.current_layers(spark, data_dir).select(
         *ELEMENT_VERSION_KEY, "sequence", "mat_kbob"), "guess_layers")
     labels = layers.where((F.col("sequence") == 0) & (F.col("mat_kbob") != "")).select(
         *ELEMENT_VERSION_KEY, F.col("mat_kbob").alias(LABEL))

@@ -12,7 +12,7 @@ from eavlake.functions.numbers import ELEMENT_SCALE, MATERIAL_SCALE
 from eavlake.operators import eav
 from eavlake.operators.joins import join_few
 from eavlake.operators.messages import order_key
-from eavlake.operators.resolve import latest_by_key
+from eavlake.operators.resolve import deal_slices, latest_by_key
 from eavlake.plans import topics
 from eavlake.plans.bags import property_bags_to_eav
 from eavlake.plans.topics import ELEMENT_VERSION_KEY, LAYER_KEY, LAYER_VALUES, VERSION_KEY
@@ -32,10 +32,13 @@ def changes_since_refresh(spark: SparkSession, data_dir: str, since: dt.datetime
     to date with them.
     """
     lca, cost = tables.lca_messages(spark, data_dir), tables.cost_messages(spark, data_dir)
-    changes = materialize(changed_rows(topics.lca_layers(lca, dedupe=False), topics.cost_items(cost, dedupe=False), since), "changes")
+    of_lca, of_cost = (tables.slices_of(spark, data_dir, name) for name in ("lca_messages", "cost_messages"))
+    layers = deal_slices(topics.lca_layers(lca, dedupe=False), LAYER_KEY, of_lca)
+    costs = deal_slices(topics.cost_items(cost, dedupe=False), ELEMENT_VERSION_KEY, of_cost)
+    changes = materialize(changed_rows(layers, costs, since), "changes")
     known = F.col("kafka_ts") <= F.lit(since)
-    copy = topics.material_kinds_export(topics.latest_layers(lca.where(known)), topics.latest_costs(cost.where(known)))
-    materialize(with_changes(copy, changes), "refreshed_copy")
+    copy = topics.material_kinds_export(topics.latest_layers(lca.where(known), of_lca), topics.latest_costs(cost.where(known), of_cost))
+    materialize(with_changes(copy, changes, of_lca + of_cost), "refreshed_copy")
     return changes
 
 
@@ -61,10 +64,10 @@ def changed_rows(layers: DataFrame, costs: DataFrame, since: dt.datetime) -> Dat
     return materials.unionByName(elements, allowMissingColumns=True).select("change", *EXPORT_KEY, *eav.VALUE_COLUMNS)
 
 
-def with_changes(copy: DataFrame, changes: DataFrame) -> DataFrame:
+def with_changes(copy: DataFrame, changes: DataFrame, slices: int = 1) -> DataFrame:
     """A copy of the exported tables, brought up to date."""
     rows = copy.withColumn("_new", F.lit(0)).unionByName(changes.drop("change").withColumn("_new", F.lit(1)))
-    return latest_by_key(rows, EXPORT_KEY, F.col("_new"), eav.VALUE_COLUMNS)
+    return latest_by_key(deal_slices(rows, LAYER_KEY, slices), EXPORT_KEY, F.col("_new"), eav.VALUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- periods of a value

@@ -26,8 +26,8 @@ def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
         storage.ifc_file_manifest(spark, data_dir),
         {"registrations": update_log_rows(tables.upload_requests(spark, data_dir)),
          "elements": ifc.ifc_upload_elements_batch(spark, data_dir).select(*ELEMENT_VERSION_KEY).distinct(),
-         "layers": topics.latest_layers(tables.lca_messages(spark, data_dir)),
-         "costs": topics.latest_costs(tables.cost_messages(spark, data_dir))})
+         "layers": topics.current_layers(spark, data_dir),
+         "costs": topics.current_costs(spark, data_dir)})
 
 
 def model_status(manifest: DataFrame, results: dict[str, DataFrame]) -> DataFrame:

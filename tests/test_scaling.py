@@ -143,3 +143,10 @@ def test_property_bags_are_resolved_in_a_task_per_slice(spark, sf_small, monkeyp
     found = bags.include_filter(spark, sf_small)
     assert found.rdd.getNumPartitions() == slices
     assert_same_rows(found, want)
+
+
+def test_changes_are_found_in_a_task_per_slice(spark, sf_small, monkeypatch):
+    want = history.changes_since_refresh(spark, sf_small)
+    slices = cut_small(monkeypatch, spark, sf_small, "lca_messages")
+    assert topics.current_layers(spark, sf_small).rdd.getNumPartitions() == slices
+    assert_same_rows(history.changes_since_refresh(spark, sf_small), want)
