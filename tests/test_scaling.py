@@ -150,3 +150,10 @@ def test_changes_are_found_in_a_task_per_slice(spark, sf_small, monkeypatch):
     slices = cut_small(monkeypatch, spark, sf_small, "lca_messages")
     assert topics.current_layers(spark, sf_small).rdd.getNumPartitions() == slices
     assert_same_rows(history.changes_since_refresh(spark, sf_small), want)
+
+
+def test_costs_are_resolved_in_a_task_per_slice(spark, sf_small, monkeypatch):
+    want = storage.elements_union(spark, sf_small)
+    slices = cut_small(monkeypatch, spark, sf_small, "cost_messages")
+    assert topics.costs_last_wins(spark, sf_small).rdd.getNumPartitions() == slices
+    assert_same_rows(storage.elements_union(spark, sf_small), want)
