@@ -65,9 +65,14 @@ def changed_rows(layers: DataFrame, costs: DataFrame, since: dt.datetime) -> Dat
 
 
 def with_changes(copy: DataFrame, changes: DataFrame, slices: int = 1) -> DataFrame:
-    """A copy of the exported tables, brought up to date."""
+    """A copy of the exported tables, brought up to date. ``slices``: of text that the tables came from.
+
+    Neither side holds a key twice, so reducing rows before the shuffle would sort them all and save nothing.
+    They are dealt out first instead, and a task merges about the rows of one slice.
+    """
     rows = copy.withColumn("_new", F.lit(0)).unionByName(changes.drop("change").withColumn("_new", F.lit(1)))
-    return latest_by_key(deal_slices(rows, LAYER_KEY, slices), EXPORT_KEY, F.col("_new"), eav.VALUE_COLUMNS)
+    tasks = max(copy.sparkSession.sparkContext.defaultParallelism, slices)
+    return latest_by_key(rows.repartition(tasks, *LAYER_KEY), EXPORT_KEY, F.col("_new"), eav.VALUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- periods of a value

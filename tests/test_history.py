@@ -6,6 +6,7 @@ from collections import defaultdict
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from eavlake.operators.messages import LCA_NUMBER_FIELDS
 from eavlake.plans import history, models, topics
@@ -84,6 +85,20 @@ def test_changes_bring_an_old_copy_up_to_date(layers, costs):
     assert history.changed_rows(layers, costs, dt.datetime(2030, 1, 1)).isEmpty()
 
 
+def test_a_copy_is_brought_up_to_date_without_sorting_it_before_the_shuffle(spark, capsys):
+    schema = ("kind string, project string, filename string, timestamp timestamp, id string, sequence int, param_name string, "
+              "param_value_string string, param_value_number decimal(18,6), param_value_boolean boolean, param_value_date timestamp, param_type string")
+    row = lambda i, value, sequence=None: ("element", "P", "a", day(1), i, sequence, "cost", None, value, None, None, "number")
+    copy = spark.createDataFrame([row("x", D(1)), row(None, D(1)), row("x", D(1), 0), row("y", D(1))], schema)
+    changes = spark.createDataFrame([row("x", D(2)), row(None, D(2)), row("y", None), row("z", D(2))], schema).withColumn("change", F.lit("update"))
+    found = history.with_changes(copy, changes, 3)
+    # Keys with nulls are keys like others, and a new null replaces an old value.
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame(
+        [row("x", D(2)), row(None, D(2)), row("x", D(1), 0), row("y", None), row("z", D(2))], schema).collect()))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rsplit("Exchange", 1)[1]
+
+
 def test_values_hold_from_version_to_version(spark):
     rng = random.Random(2)
     rows = [("P", f, day(v), i, "Width", None, D(rng.choice([1, 2])), None, None, "number")
