@@ -71,6 +71,17 @@ def test_the_type_of_a_property_value_is_found_once(spark, sf_small, capsys):
     assert capsys.readouterr().out.lower().count("schemaofvariant(") == 1
 
 
+def test_parameters_are_counted_without_a_copy_of_each_row_per_count(spark, monkeypatch, capsys):
+    names = [("P", "a"), ("P", "a"), ("P", "b"), ("Q", "a"), (None, "a"), ("P", None), (None, None)]
+    rows = spark.createDataFrame([(*n, "x", "string") for n in names], "project string, filename string, param_name string, param_type string")
+    monkeypatch.setattr(storage, "_eav_inputs", lambda *_: {"ifc": rows, "cost": rows.where("false")})
+    found = storage.parameter_catalog(spark, "")
+    # A missing name is no project or file of its own, but its rows count.
+    assert [tuple(r) for r in found.collect()] == [("ifc", "x", "string", 7, 2, 3)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_versions_are_compared_without_parsing_bags_again(spark, sf_small):
     assert not [f for f in bags.version_diff(spark, sf_small).inputFiles() if "property_bags" in f]
 
