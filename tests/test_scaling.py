@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eavlake.operators import ifc, resolve
+from eavlake.operators import eav, ifc, resolve
 from eavlake.operators.bags import bag_entries
 from eavlake.operators.folders import write_folders
 from eavlake.operators.messages import LCA
@@ -82,6 +82,17 @@ def test_parameters_are_counted_without_a_copy_of_each_row_per_count(spark, monk
     assert "Expand" not in capsys.readouterr().out
 
 
+def test_bags_are_stored_without_being_sorted_first(spark, sf_small, tmp_path, monkeypatch):
+    plans, append = [], EavTable._append
+    monkeypatch.setattr(EavTable, "_append", lambda table, rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or append(table, rows))
+    once = tables.read_table(spark, sf_small, "property_bags")
+    once.unionByName(once).write.parquet(tables.table_path(str(tmp_path), "property_bags"))
+    found = streams.bag_stream_to_elements(spark, str(tmp_path))
+    assert len(plans) > 1 and not [p for p in plans if "Aggregate" in p]
+    assert_same_rows(found, bags.property_bags_to_eav(spark, sf_small))
+    assert found.count() == found.select(*eav.ELEMENT_KEY).distinct().count()
+
+
 def test_versions_are_compared_without_parsing_bags_again(spark, sf_small):
     assert not [f for f in bags.version_diff(spark, sf_small).inputFiles() if "property_bags" in f]
 
